@@ -16,12 +16,18 @@ walk of one account cannot be split.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The fold below runs in Python workers; ship this module's code with it so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Entry kinds recognised by the replay, matched exactly.
 OPEN, DEPOSIT, WITHDRAW, INTEREST = "open", "deposit", "withdraw", "interest"
 

@@ -189,19 +189,20 @@ SELECT order_id, channel,
 FROM purchases
 """
 
-# Value rules for purchases, in reporting order: (name, broken-when).
-PURCHASE_RULES = [
-    ("quantity_negative", F.col("quantity") < 0),
-    ("price_negative", F.col("price") < 0),
-    ("price_above_max", F.col("price") > 1000),
-    ("quantity_missing", F.col("quantity").isNull()),
-    ("price_missing", F.col("price").isNull()),
-]
+def purchase_rules():
+    """Value rules for purchases, in reporting order: (name, broken-when)."""
+    return [
+        ("quantity_negative", F.col("quantity") < 0),
+        ("price_negative", F.col("price") < 0),
+        ("price_above_max", F.col("price") > 1000),
+        ("quantity_missing", F.col("quantity").isNull()),
+        ("price_missing", F.col("price").isNull()),
+    ]
 
 
 def check_purchases(purchases: DataFrame) -> DataFrame:
     """order_id, quantity, price, valid, failed for every purchase row."""
-    checked = cleaning.validate(purchases.select("order_id", "quantity", "price"), PURCHASE_RULES)
+    checked = cleaning.validate(purchases.select("order_id", "quantity", "price"), purchase_rules())
     return checked.select("order_id", "quantity", "price", "valid", "failed")
 
 
