@@ -29,7 +29,7 @@ def tokens(col: Column) -> Column:
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col, F.lit(f"^{WHITESPACE}+|{WHITESPACE}+$"), F.lit(""))
+    return F.regexp_replace(col, F.lit(f"^{WHITESPACE}+|{WHITESPACE}+\\z"), F.lit(""))
 
 
 def contains_word(col: Column, word: str) -> Column:
@@ -38,7 +38,7 @@ def contains_word(col: Column, word: str) -> Column:
     One regex scan per value: the word must start the text or follow white
     space, and end the text or precede white space.
     """
-    pattern = f"(?:^|{WHITESPACE}){quote_regex(word)}(?:$|{WHITESPACE})"
+    pattern = f"(?:^|{WHITESPACE}){quote_regex(word)}(?:\\z|{WHITESPACE})"
     return col.rlike(pattern)
 
 
