@@ -53,6 +53,13 @@ def ledger_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replayed(spark, tables_dir).select("entry_id", "account_id", "accepted", "balance")
 
 
+def rejected_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ledger entries the replay rejects, each with its reason."""
+    return _replayed(spark, tables_dir).filter(~F.col("accepted")).select(
+        "entry_id", "account_id", "ts", "kind", "reason"
+    )
+
+
 def ledger_balance_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all accounts, write rejected entries with their reason and the
     balances table, and return the balances (read back)."""
@@ -104,3 +111,14 @@ SELECT account_id, arg_max(balance, rn) AS final_balance,
        COUNT(*) FILTER (WHERE NOT COALESCE(accepted, false)) AS rejected
 FROM r WHERE rn > 0 GROUP BY account_id
 """
+
+REJECTED_ENTRIES_SQL = _REPLAY_CTE + """
+SELECT r.entry_id, r.account_id, e.ts, e.kind,
+       CASE WHEN e.kind IN ('open', 'deposit', 'withdraw') AND e.amount IS NULL THEN 'missing_amount'
+            WHEN e.kind IN ('open', 'deposit', 'withdraw') AND e.amount <= 0 THEN 'amount_not_positive'
+            WHEN e.kind = 'withdraw' THEN 'over_limit'
+            WHEN e.kind = 'interest' THEN 'missing_rate'
+            ELSE 'unknown_kind' END AS reason
+FROM r JOIN e ON r.entry_id = e.entry_id AND r.account_id = e.account_id
+WHERE r.rn > 0 AND NOT COALESCE(r.accepted, false)
+"""

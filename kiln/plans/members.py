@@ -128,6 +128,21 @@ def request_rejections(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def member_request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change requests that cannot apply, with the reason."""
+    return request_rejections(_requests(spark, tables_dir))
+
+
+REQUEST_REJECTIONS_SQL = """
+SELECT *, CASE WHEN username IS NULL THEN 'missing_username'
+               WHEN action IS NULL OR action NOT IN ('update_email', 'delete') THEN 'unknown_action'
+               ELSE 'missing_new_email' END AS reason
+FROM member_requests
+WHERE username IS NULL OR action IS NULL OR action NOT IN ('update_email', 'delete')
+   OR (action = 'update_email' AND new_email IS NULL)
+"""
+
+
 def apply_change_feed(members: DataFrame, requests: DataFrame) -> DataFrame:
     """The members snapshot after every valid request, in (requested_ts,
     request_id) order per username.

@@ -67,6 +67,8 @@ CASES = [
     (ledger.running_balance, ledger.RUNNING_BALANCE_SQL),
     (ledger.ledger_replay, ledger.LEDGER_REPLAY_SQL),
     (ledger.ledger_balance_job, ledger.ACCOUNT_BALANCES_SQL),
+    (ledger.rejected_ledger_entries, ledger.REJECTED_ENTRIES_SQL),
+    (members.member_request_rejections, members.REQUEST_REJECTIONS_SQL),
     (modeling.binarize_label, modeling.BINARIZE_LABEL_SQL),
     (modeling.impute_median, modeling.IMPUTE_MEDIAN_SQL),
     (modeling.impute_mode, modeling.IMPUTE_MODE_SQL),
