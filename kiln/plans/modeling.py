@@ -357,7 +357,7 @@ def fit_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _holdout(spark, tables_dir).persist()
     train = split.filter(F.col("split") == "train")
     fit_part = splits.random_split(train, "sample_id", 0.8, seed=7)
-    model = models.dense_network(FEATURES, "label", passes=100).fit(fit_part.filter(F.col("split") == "train"))
+    model = models.dense_network(FEATURES, "label", passes=10).fit(fit_part.filter(F.col("split") == "train"))
     return models.scored(model, split.filter(F.col("split") == "test"), ["sample_id"])
 
 
