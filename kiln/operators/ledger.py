@@ -46,14 +46,23 @@ def running_total(
     value: Column,
     ts: str,
     name: str = "running",
+    day_column: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over each partition's rows up to and
     including the current one, in ``order`` (whose first column is ``ts``).
 
-    Exact for decimals. Work is split by (partition, day of ``ts``).
+    Exact for decimals. Work is split by (partition, day of ``ts``). When the
+    input already carries the day of ``ts`` in ``day_column`` (for example
+    because it was clustered by it), that column is used, so an existing
+    clustering by (partition, day) saves the shuffle.
     """
     part = list(partition)
-    chunked = df.withColumn("__v", value).withColumn("__day", F.to_date(F.col(ts)))
+    chunked = df.withColumn("__v", value)
+    chunked = (
+        chunked.withColumnRenamed(day_column, "__day")
+        if day_column
+        else chunked.withColumn("__day", F.to_date(F.col(ts)))
+    )
     keys = part + ["__day"]
     local = chunked.withColumn(
         "__local",

@@ -98,13 +98,13 @@ def delete_first_match(
     )
     match_cols = [key, *order]
     tagged = table.join(firsts, match_cols, "left")
-    untouched = tagged.filter(F.col("__target").isNull())
-    # Only the copies of one row per key reach this window.
-    hits = tagged.filter(F.col("__target")).withColumn(
-        "__copy", F.row_number().over(Window.partitionBy(*match_cols).orderBy(*match_cols))
+    # Number the copies of each targeted row; the window's partitioning is the
+    # join's, so no further shuffle is needed, and untargeted rows stay unnumbered.
+    copy = F.when(
+        F.col("__target"), F.row_number().over(Window.partitionBy(*match_cols).orderBy(*match_cols))
     )
-    kept_copies = hits.filter(F.col("__copy") > 1)
-    return untouched.select(*table.columns).unionByName(kept_copies.select(*table.columns))
+    kept = tagged.withColumn("__copy", copy).filter(F.col("__copy").isNull() | (F.col("__copy") > 1))
+    return kept.select(*table.columns)
 
 
 def first_row_per_key(table: DataFrame, keys: DataFrame, key: str, by: str, keys_column: str | None = None) -> DataFrame:

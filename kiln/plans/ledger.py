@@ -28,9 +28,9 @@ def running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Repeats are exact copies with one account and day, so removing them
     # within the (account, day) partitioning the running total uses costs no
     # extra shuffle.
-    led = led.withColumn("__day", F.to_date("ts")).repartition("account_id", "__day").dropDuplicates().drop("__day")
+    led = led.withColumn("day", F.to_date("ts")).repartition("account_id", "day").dropDuplicates()
     credit = F.when(F.col("amount") > 0, F.col("amount")).otherwise(F.lit(0)).cast("decimal(38,2)")
-    out = ops.running_total(led, ["account_id"], ["ts", "entry_id"], credit, "ts", name="balance")
+    out = ops.running_total(led, ["account_id"], ["ts", "entry_id"], credit, "ts", name="balance", day_column="day")
     return out.select("entry_id", "account_id", "ts", F.col("balance").cast("decimal(38,2)").alias("balance"))
 
 
