@@ -13,73 +13,76 @@ rewrites the same snapshot and nothing is counted twice after a restart.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from kiln.sources.tables import SCHEMAS
 
-# The state function runs in Python workers; ship this module with it.
+# The state processor runs in Python workers; ship this module with it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STATE_SCHEMA = (
-    "loaded_us LONG, customer_id LONG, has_customer BOOLEAN, quantity LONG, has_quantity BOOLEAN, "
-    "price LONG, has_price BOOLEAN"
+_STATE_SCHEMA = StructType(
+    [
+        StructField("loaded_us", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("has_customer", BooleanType()),
+        StructField("quantity", LongType()),
+        StructField("has_quantity", BooleanType()),
+        StructField("price", LongType()),
+        StructField("has_price", BooleanType()),
+    ]
 )
 _DELTA_SCHEMA = (
     "customer_id LONG, d_orders LONG, d_quantity LONG, d_quantity_rows LONG, d_spend LONG, d_spend_rows LONG"
 )
 TOTALS_SCHEMA = "customer_id BIGINT, orders BIGINT, total_quantity BIGINT, total_spend BIGINT"
+# transformWithState keeps its per-key state in RocksDB.
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _contribution(sign: int, customer, has_q, q, has_p, p) -> dict:
+def _contribution(sign: int, customer, has_q, q, has_p, p) -> Row:
     both = has_q and has_p
-    return {
-        "customer_id": customer,
-        "d_orders": sign,
-        "d_quantity": sign * q if has_q else 0,
-        "d_quantity_rows": sign if has_q else 0,
-        "d_spend": sign * q * p if both else 0,
-        "d_spend_rows": sign if both else 0,
-    }
-
-
-def _latest_version_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """For one order: compare the newest row of this batch with the counted
-    version and emit retract/add rows when it is newer."""
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["loaded_us"].idxmax()]
-        if best is None or row["loaded_us"] > best["loaded_us"]:
-            best = row
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and best["loaded_us"] <= old[0]:
-        return  # an exact repeat or an older version: nothing changes
-    out = []
-    if old is not None and old[2]:
-        out.append(_contribution(-1, old[1], old[4], old[3], old[6], old[5]))
-
-    def flag(v):
-        return v is not None and not pd.isna(v)
-
-    has_c, has_q, has_p = flag(best["customer_id"]), flag(best["quantity"]), flag(best["price"])
-    c = int(best["customer_id"]) if has_c else 0
-    q = int(best["quantity"]) if has_q else 0
-    p = int(best["price"]) if has_p else 0
-    if has_c:
-        out.append(_contribution(1, c, has_q, q, has_p, p))
-    state.update((int(best["loaded_us"]), c, has_c, q, has_q, p, has_p))
-    if out:
-        yield pd.DataFrame(out, columns=["customer_id", "d_orders", "d_quantity", "d_quantity_rows", "d_spend", "d_spend_rows"])
+    return Row(
+        customer_id=customer,
+        d_orders=sign,
+        d_quantity=sign * q if has_q else 0,
+        d_quantity_rows=sign if has_q else 0,
+        d_spend=sign * q * p if both else 0,
+        d_spend_rows=sign if both else 0,
+    )
+
+
+class LatestVersionDeltas(StatefulProcessor):
+    """Per order: keep the counted version; when a newer one arrives, emit a
+    row retracting the old contribution and one adding the new."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counted = handle.getValueState("counted", _STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        best = None
+        for r in rows:
+            if best is None or r.loaded_us > best.loaded_us:
+                best = r
+        if best is None:
+            return
+        old = self.counted.get()
+        if old is not None and best.loaded_us <= old[0]:
+            return  # an exact repeat or an older version: nothing changes
+        if old is not None and old[2]:
+            yield _contribution(-1, old[1], old[4], old[3], old[6], old[5])
+        has_c, has_q, has_p = best.customer_id is not None, best.quantity is not None, best.price is not None
+        c, q, p = (best.customer_id if has_c else 0), (best.quantity if has_q else 0), (best.price if has_p else 0)
+        if has_c:
+            yield _contribution(1, c, has_q, q, has_p, p)
+        self.counted.update((best.loaded_us, c, has_c, q, has_q, p, has_p))
+
+    def close(self) -> None:
+        pass
 
 
 def _deltas(purchases: DataFrame) -> DataFrame:
@@ -91,9 +94,7 @@ def _deltas(purchases: DataFrame) -> DataFrame:
         # Microseconds since the epoch of the wall-clock time, independent of time zones.
         F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_ts)").alias("loaded_us"),
     )
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _latest_version_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return rows.groupBy("order_id").transformWithState(LatestVersionDeltas(), _DELTA_SCHEMA, "Append", "None")
 
 
 def _fold_batch(output_dir: str):
@@ -136,8 +137,11 @@ def run_shopper_totals(
     order, ``files_per_batch`` files per micro-batch) and stop.
 
     Progress and per-order state live in ``checkpoint_dir``; running again
-    resumes from there and reads only files that arrived since.
+    resumes from there and reads only files that arrived since. The per-order
+    state needs the RocksDB state store; the session's store provider is set
+    to it before the query starts.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_PROVIDER)
     stream = (
         spark.readStream.schema(SCHEMAS["purchases"])
         .option("maxFilesPerTrigger", files_per_batch)
