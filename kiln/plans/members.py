@@ -203,29 +203,36 @@ WHERE m.username NOT IN (SELECT username FROM d)
 CLIENTS_DDL = "id BIGINT, nome VARCHAR(50), idade INT"
 
 
-def create_typed_table(
-    spark: SparkSession,
-    tables_dir: str,
-    table_name: str = "clients",
-    location: str | None = None,
-    replace: bool = True,
+def load_typed_table(
+    spark: SparkSession, rows: DataFrame, table_name: str, location: str, ddl: str = CLIENTS_DDL, replace: bool = False
 ) -> DataFrame:
-    """Create a catalog table ``(id BIGINT, nome VARCHAR(50), idade INT)`` and
-    load members into it; a name longer than 50 characters fails the load.
-
+    """Create catalog table ``table_name`` with the declared column types at
+    ``location`` and insert ``rows`` by position. Spark enforces the declared
+    lengths on insert, so an over-long text fails the load instead of being cut.
     Without ``replace``, creating a table that already exists is an error.
     """
-    loc = location or new_output_path(spark, table_name)
     if replace:
         # The table is external (it has a LOCATION), so dropping it removes only
         # the catalog entry, never data files.
         spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-    spark.sql(f"CREATE TABLE {table_name} ({CLIENTS_DDL}) USING parquet LOCATION '{loc}'")
+    spark.sql(f"CREATE TABLE {table_name} ({ddl}) USING parquet LOCATION '{location}'")
+    rows.write.insertInto(table_name)
+    return spark.table(table_name)
+
+
+def create_typed_table(
+    spark: SparkSession,
+    tables_dir: str,
+    table_name: str = "clients",
+    location: str | None = None,
+    replace: bool = True,
+) -> DataFrame:
+    """Create ``clients (id BIGINT, nome VARCHAR(50), idade INT)`` in the catalog
+    and load every member into it (member_id, full_name, age)."""
     rows = _members(spark, tables_dir).select(
         F.col("member_id").alias("id"), F.col("full_name").alias("nome"), F.col("age").alias("idade")
     )
-    rows.write.insertInto(table_name)
-    return spark.table(table_name)
+    return load_typed_table(spark, rows, table_name, location or new_output_path(spark, table_name), replace=replace)
 
 
 TYPED_TABLE_SQL = "SELECT member_id AS id, full_name AS nome, age AS idade FROM members"

@@ -80,3 +80,17 @@ def test_stream_totals_equal_batch_totals_across_restarts(spark, tmp_path):
     whole = spark.createDataFrame([r for rows in feed for r in rows], schema)
     batch = sorted(tuple(r) for r in shopper_totals.shopper_totals_batch(whole).collect())
     assert streamed == batch == [(10, 2, 6, 550), (20, 1, 4, None), (30, 1, 1, 5)]
+
+
+def test_typed_table_enforces_declared_length_and_existence(spark, tmp_path):
+    from kiln.plans import members
+
+    ok = spark.createDataFrame([(1, "Ana", 30), (2, None, None)], "id bigint, nome string, idade int")
+    table = f"typed_{uuid.uuid4().hex[:8]}"
+    got = members.load_typed_table(spark, ok, table, str(tmp_path / "t1"))
+    assert sorted(got.collect(), key=str) == sorted(ok.collect(), key=str)
+    with pytest.raises(Exception):
+        members.load_typed_table(spark, ok, table, str(tmp_path / "t2"))  # exists, no replace
+    long_name = spark.createDataFrame([(3, "x" * 51, 1)], "id bigint, nome string, idade int")
+    with pytest.raises(Exception):
+        members.load_typed_table(spark, long_name, table, str(tmp_path / "t3"), replace=True)
