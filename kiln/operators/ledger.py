@@ -94,7 +94,7 @@ def _round_half_up_div(x: int, d: int) -> int:
 
 _REPLAY_SCHEMA = (
     "entry_id BIGINT, account_id BIGINT, ts TIMESTAMP_NTZ, kind STRING, "
-    "accepted BOOLEAN, reason STRING, balance_cents BIGINT"
+    "accepted BOOLEAN, reason STRING, change_cents BIGINT, balance_cents BIGINT"
 )
 
 
@@ -105,6 +105,7 @@ def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     last_entry = None
     for pdf in batches:
         out_entry, out_acct, out_ts, out_kind, out_ok, out_reason, out_bal = [], [], [], [], [], [], []
+        out_change = []
         entries = pdf["entry_id"].tolist()
         accts = pdf["account_id"].tolist()
         kinds = pdf["kind"].tolist()
@@ -122,6 +123,7 @@ def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if entry == last_entry:
                 continue  # an exact repeat of the previous row counts once
             last_entry = entry
+            before = balance
             kind = kinds[i]
             amount = amounts[i] if has_amount[i] else None
             ok, reason = False, None
@@ -158,6 +160,7 @@ def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out_kind.append(kind)
             out_ok.append(ok)
             out_reason.append(reason)
+            out_change.append(balance - before)
             out_bal.append(balance)
         yield pd.DataFrame(
             {
@@ -167,6 +170,7 @@ def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "kind": pd.Series(out_kind, dtype="object"),
                 "accepted": pd.Series(out_ok, dtype="bool"),
                 "reason": pd.Series(out_reason, dtype="object"),
+                "change_cents": pd.Series(out_change, dtype="int64"),
                 "balance_cents": pd.Series(out_bal, dtype="int64"),
             }
         )
@@ -182,8 +186,8 @@ def replay(ledger: DataFrame, accounts: DataFrame, partitions: int | None = None
     else is rejected and leaves the balance unchanged.
 
     Returns one row per distinct entry: ``entry_id, account_id, ts, kind,
-    accepted, reason, balance`` with ``balance`` the exact ``DECIMAL(38,2)``
-    balance after the entry.
+    accepted, reason, change, balance`` with ``change`` and ``balance`` the
+    exact ``DECIMAL(38,2)`` change the entry made and the balance after it.
     """
     limits = accounts.select(
         "account_id",
@@ -211,9 +215,10 @@ def replay(ledger: DataFrame, accounts: DataFrame, partitions: int | None = None
         .sortWithinPartitions("account_id", "ts", "entry_id")
         .mapInPandas(_fold_partitions, _REPLAY_SCHEMA)
     )
-    return walked.withColumn("balance", (F.col("balance_cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)")).drop(
-        "balance_cents"
-    )
+    cents = {"balance": "balance_cents", "change": "change_cents"}
+    return walked.withColumns(
+        {name: (F.col(c).cast("decimal(38,0)") / 100).cast("decimal(38,2)") for name, c in cents.items()}
+    ).drop(*cents.values())
 
 
 def account_summary(replayed: DataFrame) -> DataFrame:
@@ -224,3 +229,29 @@ def account_summary(replayed: DataFrame) -> DataFrame:
         F.count_if(F.col("accepted")).alias("accepted"),
         F.count_if(~F.col("accepted")).alias("rejected"),
     )
+
+
+def monthly_statement(replayed: DataFrame) -> DataFrame:
+    """Per account and calendar month of the replayed entries: opening and
+    closing balance, accepted credits (open, deposit), debits (withdraw) and
+    interest, and the number of rejected entries.
+
+    An aggregate per (account, month), so a busy account spreads over its
+    months; the closing balance is the balance after the month's last entry.
+    """
+    kind, ok, change = F.col("kind"), F.col("accepted"), F.col("change")
+    monthly = replayed.groupBy("account_id", F.trunc(F.to_date("ts"), "month").alias("month")).agg(
+        F.sum(change).alias("__net"),
+        F.sum(F.when(ok & kind.isin(OPEN, DEPOSIT), change).otherwise(0)).alias("credits"),
+        F.sum(F.when(ok & (kind == WITHDRAW), -change).otherwise(0)).alias("debits"),
+        F.sum(F.when(ok & (kind == INTEREST), change).otherwise(0)).alias("interest"),
+        F.count_if(~ok).alias("rejected"),
+        F.max_by("balance", F.struct("ts", "entry_id")).alias("closing"),
+    )
+    return monthly.select(
+        "account_id",
+        "month",
+        (F.col("closing") - F.col("__net")).cast("decimal(38,2)").alias("opening"),
+        *[F.col(c).cast("decimal(38,2)").alias(c) for c in ("credits", "debits", "interest", "closing")],
+        "rejected",
+    )

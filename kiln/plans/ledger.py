@@ -60,6 +60,12 @@ def rejected_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statement per account from the replay: opening balance,
+    accepted credits, debits and interest, closing balance, rejected count."""
+    return ops.monthly_statement(_replayed(spark, tables_dir))
+
+
 def ledger_balance_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all accounts, write rejected entries with their reason and the
     balances table, and return the balances (read back)."""
@@ -86,10 +92,12 @@ e AS (
   FROM d LEFT JOIN accounts a ON d.account_id = a.account_id),
 r AS (
   SELECT account_id, CAST(0 AS BIGINT) AS rn, CAST(NULL AS BIGINT) AS entry_id,
-         CAST(NULL AS BOOLEAN) AS accepted, CAST(0 AS DECIMAL(38,2)) AS balance
+         CAST(NULL AS TIMESTAMP) AS ts, CAST(NULL AS VARCHAR) AS kind,
+         CAST(NULL AS BOOLEAN) AS accepted, CAST(0 AS DECIMAL(38,2)) AS balance,
+         CAST(0 AS DECIMAL(38,2)) AS change
   FROM (SELECT DISTINCT account_id FROM e)
   UNION ALL
-  SELECT e.account_id, e.rn, e.entry_id,
+  SELECT e.account_id, e.rn, e.entry_id, e.ts, e.kind,
          (e.kind IN ('open', 'deposit') AND e.amount > 0)
            OR (e.kind = 'withdraw' AND e.amount > 0 AND e.amount <= r.balance + e.lim)
            OR (e.kind = 'interest' AND e.rate IS NOT NULL) AS accepted,
@@ -97,7 +105,12 @@ r AS (
            WHEN e.kind IN ('open', 'deposit') AND e.amount > 0 THEN r.balance + e.amount
            WHEN e.kind = 'withdraw' AND e.amount > 0 AND e.amount <= r.balance + e.lim THEN r.balance - e.amount
            WHEN e.kind = 'interest' AND e.rate IS NOT NULL THEN r.balance + ROUND(r.balance * e.rate, 2)
-           ELSE r.balance END AS DECIMAL(38,2)) AS balance
+           ELSE r.balance END AS DECIMAL(38,2)) AS balance,
+         CAST(CASE
+           WHEN e.kind IN ('open', 'deposit') AND e.amount > 0 THEN e.amount
+           WHEN e.kind = 'withdraw' AND e.amount > 0 AND e.amount <= r.balance + e.lim THEN -e.amount
+           WHEN e.kind = 'interest' AND e.rate IS NOT NULL THEN ROUND(r.balance * e.rate, 2)
+           ELSE 0 END AS DECIMAL(38,2)) AS change
   FROM r JOIN e ON e.account_id = r.account_id AND e.rn = r.rn + 1)
 """
 
@@ -122,3 +135,14 @@ SELECT r.entry_id, r.account_id, e.ts, e.kind,
 FROM r JOIN e ON r.entry_id = e.entry_id AND r.account_id = e.account_id
 WHERE r.rn > 0 AND NOT COALESCE(r.accepted, false)
 """
+
+ACCOUNT_STATEMENT_SQL = _REPLAY_CTE + """
+SELECT account_id, CAST(date_trunc('month', ts) AS DATE) AS month,
+       CAST(arg_max(balance, rn) - SUM(change) AS DECIMAL(38,2)) AS opening,
+       CAST(SUM(CASE WHEN accepted AND kind IN ('open', 'deposit') THEN change ELSE 0 END) AS DECIMAL(38,2)) AS credits,
+       CAST(SUM(CASE WHEN accepted AND kind = 'withdraw' THEN -change ELSE 0 END) AS DECIMAL(38,2)) AS debits,
+       CAST(SUM(CASE WHEN accepted AND kind = 'interest' THEN change ELSE 0 END) AS DECIMAL(38,2)) AS interest,
+       CAST(arg_max(balance, rn) AS DECIMAL(38,2)) AS closing,
+       COUNT(*) FILTER (WHERE NOT COALESCE(accepted, false)) AS rejected
+FROM r WHERE rn > 0 GROUP BY account_id, CAST(date_trunc('month', ts) AS DATE)
+"""

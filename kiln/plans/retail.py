@@ -587,3 +587,38 @@ def replace_delimiter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SLUG_SQL = "SELECT product_id, replace(product_name, ' ', '-') AS slug FROM products"
+
+
+# --- latest-version reporting --------------------------------------------------------------
+
+
+def latest_order_versions(purchases: DataFrame) -> DataFrame:
+    """One row per order_id: its version with the greatest loaded_ts. Versions
+    are told apart by loaded_ts: rows sharing an order_id and a loaded_ts are
+    copies of one version. A partial + final aggregate per order."""
+    latest = purchases.groupBy("order_id").agg(
+        F.max_by(F.struct(*[c for c in purchases.columns if c != "order_id"]), "loaded_ts").alias("v")
+    )
+    return latest.select("order_id", "v.*")
+
+
+def daily_channel_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales channel (exact value, null kept as a group) and order day:
+    orders, quantity and spend over the latest version of each order."""
+    latest = latest_order_versions(_t(spark, tables_dir, "purchases"))
+    return latest.groupBy("channel", F.to_date("order_ts").alias("order_day")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum(F.col("quantity").cast("bigint") * F.col("price")).cast("bigint").alias("total_spend"),
+    )
+
+
+DAILY_CHANNEL_SPEND_SQL = """
+WITH latest AS (
+  SELECT order_id, arg_max(channel, loaded_ts) AS channel, arg_max(order_ts, loaded_ts) AS order_ts,
+         arg_max(quantity, loaded_ts) AS quantity, arg_max(price, loaded_ts) AS price
+  FROM purchases GROUP BY order_id)
+SELECT channel, CAST(order_ts AS DATE) AS order_day, COUNT(*) AS orders,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(CAST(quantity AS BIGINT) * price) AS BIGINT) AS total_spend
+FROM latest GROUP BY channel, CAST(order_ts AS DATE)
+"""

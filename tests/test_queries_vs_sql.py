@@ -47,6 +47,7 @@ CASES = [
     (retail.floor_divmod, retail.FLOOR_DIVMOD_SQL),
     (retail.format_records, retail.FORMAT_RECORDS_SQL),
     (retail.replace_delimiter, retail.SLUG_SQL),
+    (retail.daily_channel_spend, retail.DAILY_CHANNEL_SPEND_SQL),
     (lists.array_edit, lists.ARRAY_EDIT_SQL),
     (lists.array_search, lists.ARRAY_SEARCH_SQL),
     (lists.array_order, lists.ARRAY_ORDER_SQL),
@@ -68,6 +69,7 @@ CASES = [
     (ledger.ledger_replay, ledger.LEDGER_REPLAY_SQL),
     (ledger.ledger_balance_job, ledger.ACCOUNT_BALANCES_SQL),
     (ledger.rejected_ledger_entries, ledger.REJECTED_ENTRIES_SQL),
+    (ledger.account_statement, ledger.ACCOUNT_STATEMENT_SQL),
     (members.member_request_rejections, members.REQUEST_REJECTIONS_SQL),
     (modeling.binarize_label, modeling.BINARIZE_LABEL_SQL),
     (modeling.impute_median, modeling.IMPUTE_MEDIAN_SQL),
@@ -105,6 +107,7 @@ ODD_CASES = [
     (members.lookup_member_by_username, members.LOOKUP_MEMBER_SQL),
     (ledger.running_balance, ledger.RUNNING_BALANCE_SQL),
     (ledger.ledger_replay, ledger.LEDGER_REPLAY_SQL),
+    (ledger.account_statement, ledger.ACCOUNT_STATEMENT_SQL),
     (modeling.impute_median, modeling.IMPUTE_MEDIAN_SQL),
     (modeling.string_index, modeling.STRING_INDEX_SQL),
 ]
