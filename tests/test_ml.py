@@ -179,3 +179,16 @@ def test_tracked_experiment_beats_majority(spark, tables):
     n = sum(c.n for c in cells)
     pos = sum(c.n for c in cells if c.actual == 1)
     assert got["accuracy"] > max(pos, n - pos) / n
+
+
+@pytest.mark.parametrize("expr,n", [("id % 2", 1000), ("(id * 7919) % 10007 / 3.0", 5000), ("id % 97", 2001)])
+def test_kth_smallest_with_tiny_buckets_matches_sorting(spark, monkeypatch, expr, n):
+    # Few buckets and a small local limit force several narrowing passes,
+    # including windows made only of tied values.
+    monkeypatch.setattr(stages, "_LOCAL_RANK_LIMIT", 40)
+    monkeypatch.setattr(stages, "_BUCKETS", 6)
+    df = spark.range(n).select(F.expr(expr).cast("double").alias("x"))
+    ordered = sorted(r.x for r in df.collect())
+    for k in (0, n // 3, (n - 1) // 2, n // 2, n - 1):
+        assert stages.kth_smallest(df, "x", k) == ordered[k]
+    assert stages.exact_median(df, "x") == statistics.median(ordered)
