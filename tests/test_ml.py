@@ -192,3 +192,10 @@ def test_kth_smallest_with_tiny_buckets_matches_sorting(spark, monkeypatch, expr
     for k in (0, n // 3, (n - 1) // 2, n // 2, n - 1):
         assert stages.kth_smallest(df, "x", k) == ordered[k]
     assert stages.exact_median(df, "x") == statistics.median(ordered)
+
+
+def test_exact_medians_of_several_columns(spark):
+    rows = [(1.0, None), (float("nan"), 4.0), (3.0, 2.0), (2.0, None), (None, 8.0)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    assert stages.exact_medians(df, ["a", "b"]) == [2.0, 4.0]
+    assert stages.exact_medians(df.filter("a > 100"), ["a"]) == [None]
