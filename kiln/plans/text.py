@@ -109,3 +109,13 @@ def sort_by_last_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     order = [t.isNull().asc(), last_word.asc(), F.col("book_id").asc()]
     books = read_table(spark, tables_dir, "books").select("book_id", "title")
     return relational.sort_with_positions(books, order).select("position", "book_id", "title")
+
+
+SORT_BY_LAST_WORD_SQL = r"""
+SELECT ROW_NUMBER() OVER (
+         ORDER BY title IS NULL,
+                  lower(coalesce(regexp_extract_all(title, '[^\t\n\x0B\f\r\x{85}\pZ]+')[-1], '')),
+                  book_id) AS position,
+       book_id, title
+FROM books
+"""

@@ -199,3 +199,42 @@ def test_exact_medians_of_several_columns(spark):
     df = spark.createDataFrame(rows, "a double, b double")
     assert stages.exact_medians(df, ["a", "b"]) == [2.0, 4.0]
     assert stages.exact_medians(df.filter("a > 100"), ["a"]) == [None]
+
+
+def test_measurement_feature_job_scales_complete_rows_and_splits_them(spark, tables, tmp_path):
+    from oracle import duckdb_rows
+
+    out = jobs.measurement_feature_job(spark, tables, str(tmp_path / "features"))
+    got = {r.sample_id: r for r in out.collect()}
+    cols, want = duckdb_rows(
+        """
+        WITH k AS (SELECT * FROM measurements WHERE feature1 IS NOT NULL AND feature2 IS NOT NULL
+                   AND feature3 IS NOT NULL AND target IS NOT NULL AND NOT isnan(feature1)
+                   AND NOT isnan(feature2) AND NOT isnan(feature3)),
+        s AS (SELECT stddev_samp(feature1) s1, stddev_samp(feature2) s2, stddev_samp(feature3) s3 FROM k)
+        SELECT sample_id, feature1 / s1, feature2 / s2, feature3 / s3, target FROM k, s
+        """,
+        tables,
+    )
+    assert set(got) == {w[0] for w in want}
+    for sid, a, b, c, target in want:
+        row = got[sid]
+        assert (row.scaled1, row.scaled2, row.scaled3) == pytest.approx((a, b, c), rel=1e-9)
+        assert row.target == target and row.split in ("train", "test")
+    assert {p.name for p in (tmp_path / "features").iterdir() if p.name.startswith("split=")} == {
+        "split=train", "split=test"}
+    again = {r.sample_id: r.split for r in jobs.measurement_feature_job(spark, tables, str(tmp_path / "f2")).collect()}
+    assert again == {sid: r.split for sid, r in got.items()}
+
+
+def test_heart_model_scores_unseen_categories(spark, tables, tmp_path):
+    from kiln.sources.tables import SCHEMAS
+
+    out = str(tmp_path / "heart")
+    jobs.heart_training_job(spark, tables, out)
+    model = tracking.load_model(f"{out}/model")
+    # Made-up patients with category values the training rows never had.
+    rows = [(1, 50, "Other", "site", "new pain", 120.0, 200.0, None, "odd ecg", 150.0, True, 1.0, "up", 0.0,
+             "strange", None)]
+    scored = model.transform(jobs.clean_patients(spark.createDataFrame(rows, SCHEMAS["patients"]))).collect()
+    assert len(scored) == 1 and 0 <= scored[0].prediction <= 4

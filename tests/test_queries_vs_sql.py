@@ -59,6 +59,7 @@ CASES = [
     (text.substring_search, text.SUBSTRING_SEARCH_SQL),
     (text.substring_count, text.SUBSTRING_COUNT_SQL),
     (text.slice_text, text.SLICE_TEXT_SQL),
+    (text.sort_by_last_word, text.SORT_BY_LAST_WORD_SQL),
     (members.update_email_by_username, members.UPDATE_EMAIL_SQL),
     (members.delete_members_by_username, members.DELETE_MEMBERS_SQL),
     (members.lookup_member_by_username, members.LOOKUP_MEMBER_SQL),
@@ -102,6 +103,7 @@ ODD_CASES = [
     (retail.drop_duplicate_rows, retail.DISTINCT_PURCHASES_SQL),
     (retail.sort_rows, retail.SORTED_SHOPPERS_SQL),
     (retail.max_frequency_total, retail.MAX_FREQUENCY_TOTAL_SQL),
+    (text.sort_by_last_word, text.SORT_BY_LAST_WORD_SQL),
     (lists.plan_remainder, lists.PLAN_REMAINDER_SQL),
     (members.member_requests_merge, members.MEMBER_REQUESTS_MERGE_SQL),
     (members.lookup_member_by_username, members.LOOKUP_MEMBER_SQL),
