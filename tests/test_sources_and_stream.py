@@ -94,3 +94,17 @@ def test_typed_table_enforces_declared_length_and_existence(spark, tmp_path):
     long_name = spark.createDataFrame([(3, "x" * 51, 1)], "id bigint, nome string, idade int")
     with pytest.raises(Exception):
         members.load_typed_table(spark, long_name, table, str(tmp_path / "t3"), replace=True)
+
+
+def test_replaying_a_batch_rewrites_the_same_snapshot(spark, tmp_path):
+    out = str(tmp_path / "out")
+    schema = "customer_id long, d_orders long, d_quantity long, d_quantity_rows long, d_spend long, d_spend_rows long"
+    fold = shopper_totals._fold_batch(out)
+    first = spark.createDataFrame([(1, 1, 2, 1, 20, 1), (2, 1, 5, 1, 50, 1)], schema)
+    second = spark.createDataFrame([(1, -1, -2, -1, -20, -1), (1, 1, 3, 1, 30, 1)], schema)
+    fold(first, 0)
+    fold(second, 1)
+    once = sorted(tuple(r) for r in shopper_totals.read_totals(spark, out).collect())
+    fold(second, 1)  # the same batch again, as after a failure before its commit
+    assert sorted(tuple(r) for r in shopper_totals.read_totals(spark, out).collect()) == once == [
+        (1, 1, 3, 30), (2, 1, 5, 50)]
