@@ -8,14 +8,16 @@ repeated is judged on the input, so the first occurrence of a passage stays.
 Most windows of a corpus occur once. A count-min sketch finds out which do,
 before any window is shuffled:
 
-1. Each task enters its windows into a sketch of fixed size, with counters that
-   stop at two. The sketches of all tasks are merged, block by block. The merged
-   counters are never too low, so a window counted once is certainly unique.
+1. Each window has a core: of the runs of half its length inside it, the one with the
+   smallest hash. Equal windows have equal cores, and neighbours mostly share one, so
+   there are about six times fewer cores than windows. Each task enters its cores into a
+   sketch of fixed size, with counters that stop at two, and the sketches of all tasks are
+   merged, block by block. A core occurs at least as often as a window around it, and
+   counters are never too low, so a window whose core was counted once is unique.
 2. A second pass sends only windows with a count of two on to exact grouping. It
    drops none that repeats; colliding unique windows cost a little work only.
 
-Neighbouring windows travel as one row: they are routed by the smallest word hash
-they hold, which runs of windows share and equal windows always have in common.
+Neighbouring windows with the same core travel as one row, routed by that core.
 Of windows that repeat inside one task only the first is sent, so a passage found
 in a third of all documents arrives once from each task.
 """
@@ -35,8 +37,8 @@ from kiln.sources.tables import read_table
 
 WIDTH = 20
 # Counters in each of the sketch's two rows, as a power of two. One bit of each
-# stays after merging: 2 ** 28 counters are 64 MB for both rows.
-SKETCH_BITS = 28
+# stays after merging: 2 ** 27 counters are 32 MB for both rows.
+SKETCH_BITS = 27
 
 _ROWS = 2
 _BLOCK_BYTES = 1 << 18
@@ -79,6 +81,17 @@ class _Sketch:
         self.once |= once
 
 
+def _cores(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The core of each window, and the cores at all places where some window has its own."""
+    inner = window_hashes(hashes, (width + 1) // 2)
+    choices = width - (width + 1) // 2 + 1
+    core = window_minima(inner, choices)
+    edge = np.zeros(choices - 1, np.uint64)
+    # The largest core of the windows around a run is the run itself, or smaller.
+    largest = ~window_minima(~np.r_[edge, core, edge], choices)
+    return core, inner[largest == inner]
+
+
 def _count_windows(width: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [_Sketch(1 << bits - 3) for _ in range(_ROWS)]
@@ -94,7 +107,7 @@ def _count_windows(width: int, bits: int):
             for text in texts(batch.column(0)):
                 words = text.split() if text else []
                 if len(words) >= width:
-                    held.append(window_hashes(hash_words(words, len(words)), width))
+                    held.append(_cores(hash_words(words, len(words)), width)[1])
             if sum(map(len, held)) >= _CHUNK:
                 enter()
         if held:
@@ -191,12 +204,11 @@ def _candidates(width: int, bits: int, sketch):
                 if doc is None or len(words) < width:
                     continue
                 hashes = hash_words(words, len(words))
-                windows = window_hashes(hashes, width)
-                twice = _has_bits(sketch.value[0], _cells(windows, 0, bits))
-                at = np.flatnonzero(twice)
-                at = at[_has_bits(sketch.value[1], _cells(windows[at], 1, bits))]
+                core = _cores(hashes, width)[0]
+                at = np.flatnonzero(_has_bits(sketch.value[0], _cells(core, 0, bits)))
+                at = at[_has_bits(sketch.value[1], _cells(core[at], 1, bits))]
                 if len(at):
-                    held.append((windows[at], np.full(len(at), doc, np.int64), at, window_minima(hashes, width)[at]))
+                    held.append((window_hashes(hashes, width)[at], np.full(len(at), doc, np.int64), at, core[at]))
             if sum(len(x[0]) for x in held) >= _CHUNK:
                 yield out()
         if held:
