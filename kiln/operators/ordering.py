@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import checkpoint_root
+
 _PART = "__kiln_part"
 _LOCAL = "__kiln_local"
 
@@ -30,6 +32,7 @@ def with_global_position(
     ``order`` must be a total order for a deterministic result (add a tie-breaker
     column); rows that tie completely get distinct, arbitrary places among them.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order)
     # Materialise the sorted partitions once, in the shared checkpoint folder,
     # so that the count pass and the numbering pass agree row for row.

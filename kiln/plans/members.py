@@ -6,6 +6,8 @@ write that snapshot to a new location and never over the table being read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,13 +121,13 @@ def append_and_snapshot(spark: SparkSession, members: DataFrame, batch: DataFram
 
 
 def request_rejections(requests: DataFrame) -> DataFrame:
-    """Requests that cannot apply, with the reason."""
+    """Requests that cannot apply, with the reason; requests repeating exactly count once."""
     reason = (
         F.when(F.col("username").isNull(), F.lit("missing_username"))
         .when(~F.coalesce(F.col("action").isin(UPDATE_EMAIL, DELETE), F.lit(False)), F.lit("unknown_action"))
         .when((F.col("action") == UPDATE_EMAIL) & F.col("new_email").isNull(), F.lit("missing_new_email"))
     )
-    return requests.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return requests.withColumn("reason", reason).filter(F.col("reason").isNotNull()).distinct()
 
 
 def member_request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +136,7 @@ def member_request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 REQUEST_REJECTIONS_SQL = """
-SELECT *, CASE WHEN username IS NULL THEN 'missing_username'
+SELECT DISTINCT *, CASE WHEN username IS NULL THEN 'missing_username'
                WHEN action IS NULL OR action NOT IN ('update_email', 'delete') THEN 'unknown_action'
                ELSE 'missing_new_email' END AS reason
 FROM member_requests
@@ -209,29 +211,29 @@ def load_typed_table(
     """Create catalog table ``table_name`` with the declared column types at
     ``location`` and insert ``rows`` by position. Spark enforces the declared
     lengths on insert, so an over-long text fails the load instead of being cut.
-    Without ``replace``, creating a table that already exists is an error.
+    Creating a table that already exists is an error. With ``replace`` an external
+    table of that name is taken out of the catalog first, which leaves its files in
+    place; a managed table, whose files would go with it, is never dropped.
     """
-    if replace:
-        # The table is external (it has a LOCATION), so dropping it removes only
-        # the catalog entry, never data files.
-        spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    if replace and spark.catalog.tableExists(table_name):
+        if spark.catalog.getTable(table_name).tableType == "MANAGED":
+            raise ValueError(f"{table_name} is a managed table; drop it yourself if its data may go")
+        spark.sql(f"DROP TABLE {table_name}")
     spark.sql(f"CREATE TABLE {table_name} ({ddl}) USING parquet LOCATION '{location}'")
     rows.write.insertInto(table_name)
     return spark.table(table_name)
 
 
 def create_typed_table(
-    spark: SparkSession,
-    tables_dir: str,
-    table_name: str = "clients",
-    location: str | None = None,
-    replace: bool = True,
+    spark: SparkSession, tables_dir: str, table_name: str | None = None, location: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Create ``clients (id BIGINT, nome VARCHAR(50), idade INT)`` in the catalog
-    and load every member into it (member_id, full_name, age)."""
+    """Create a table ``(id BIGINT, nome VARCHAR(50), idade INT)`` in the catalog and
+    load every member into it (member_id, full_name, age). Without a name it gets a new
+    one beginning with ``clients_``."""
     rows = _members(spark, tables_dir).select(
         F.col("member_id").alias("id"), F.col("full_name").alias("nome"), F.col("age").alias("idade")
     )
+    table_name = table_name or f"clients_{uuid.uuid4().hex}"
     return load_typed_table(spark, rows, table_name, location or new_output_path(spark, table_name), replace=replace)
 
 

@@ -345,7 +345,7 @@ def _holdout(spark, tables_dir):
 
 def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100-tree forest (seed 42) trained on the non-holdout rows; scores the holdout."""
-    split = _holdout(spark, tables_dir).persist()
+    split = _holdout(spark, tables_dir)
     model = models.random_forest(FEATURES, "label").fit(split.filter(F.col("split") == "train"))
     out = models.scored(model, split.filter(F.col("split") == "test"), ["sample_id"])
     return out.select("sample_id", "prediction")
@@ -354,7 +354,7 @@ def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense 64-64 network; 20% of the training rows are held for validation.
     Scores the holdout rows."""
-    split = _holdout(spark, tables_dir).persist()
+    split = _holdout(spark, tables_dir)
     train = split.filter(F.col("split") == "train")
     fit_part = splits.random_split(train, "sample_id", 0.8, seed=7)
     model = models.dense_network(FEATURES, "label", passes=10).fit(fit_part.filter(F.col("split") == "train"))

@@ -296,12 +296,15 @@ FROM purchases p LEFT JOIN products c ON p.product = c.product_name
 
 
 def join_right(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Phone purchases attached to every shopper; shoppers without one kept."""
+    """Phone purchases attached to every shopper; shoppers without one kept.
+
+    Spark splits the rows of a busy shopper in an inner join but not in a right join,
+    so shoppers without a phone purchase are added from a join of their own.
+    """
     p = _t(spark, tables_dir, "purchases").filter(F.col("channel") == "phone").select("customer_id", "order_id", "quantity")
     s = _t(spark, tables_dir, "shoppers").select("customer_id", "customer_name")
-    return relational.join_on_key(p, s, "customer_id", "right").select(
-        "customer_id", "order_id", "quantity", "customer_name"
-    )
+    unmatched = s.join(p.select("customer_id").distinct(), "customer_id", "left_anti")
+    return p.join(s, "customer_id").unionByName(unmatched, allowMissingColumns=True)
 
 
 JOIN_RIGHT_SQL = """
@@ -312,12 +315,19 @@ RIGHT JOIN shoppers s ON p.customer_id = s.customer_id
 
 
 def join_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Book products full-outer-joined with phone purchases by product name."""
+    """Book products full-outer-joined with phone purchases by product name.
+
+    Every purchase looks its product up in the catalogue, which never grows past 20,000
+    rows and is broadcast; books that no purchase names are added. No popular product or
+    missing name gathers in one task, as it would in a full join.
+    """
     c = _t(spark, tables_dir, "products").filter(F.col("category") == "Books").select("product_id", "product_name")
     p = _t(spark, tables_dir, "purchases").filter(F.col("channel") == "phone").select("order_id", "product")
-    return relational.join_on_columns(c, p, "product_name", "product", "full").select(
-        "product_id", "product_name", "order_id", "product"
-    )
+    named = p.select("product").distinct()
+    looked_up = p.join(F.broadcast(c), F.col("product") == F.col("product_name"), "left")
+    unmatched = c.join(named, F.col("product_name") == F.col("product"), "left_anti")
+    columns = ["product_id", "product_name", "order_id", "product"]
+    return looked_up.select(columns).unionByName(unmatched, allowMissingColumns=True)
 
 
 JOIN_FULL_SQL = """
@@ -605,7 +615,8 @@ def latest_order_versions(purchases: DataFrame) -> DataFrame:
 def daily_channel_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sales channel (exact value, null kept as a group) and order day:
     orders, quantity and spend over the latest version of each order."""
-    latest = latest_order_versions(_t(spark, tables_dir, "purchases"))
+    purchases = _t(spark, tables_dir, "purchases").select("order_id", "channel", "order_ts", "quantity", "price", "loaded_ts")
+    latest = latest_order_versions(purchases)
     return latest.groupBy("channel", F.to_date("order_ts").alias("order_day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),

@@ -118,8 +118,10 @@ def _fold_batch(output_dir: str):
 def _previous_snapshot(spark: SparkSession, output_dir: str, batch_id: int) -> DataFrame | None:
     try:
         snaps = spark.read.parquet(f"{output_dir}/totals")
-    except AnalysisException:  # no snapshot written yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no snapshot written yet
     epochs = [r["epoch"] for r in snaps.select("epoch").distinct().filter(F.col("epoch") < batch_id).collect()]
     if not epochs:
         return None

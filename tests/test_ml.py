@@ -18,7 +18,7 @@ from kiln.plans import jobs, modeling
 
 
 def test_exact_median_by_selection_matches_statistics(spark, monkeypatch):
-    monkeypatch.setattr(stages, "_LOCAL_RANK_LIMIT", 300)  # force several narrowing passes
+    monkeypatch.setattr(stages, "_ACCURACY", 100)  # force several narrowing passes
     rnd = random.Random(5)
     for n in (1, 2, 9, 2000, 2001):
         vals = [rnd.choice([rnd.gauss(0, 5), float(rnd.randint(0, 3))]) for _ in range(n)]
@@ -63,6 +63,10 @@ def test_holdout_split_is_exact_and_layout_independent(spark):
     assert sum(1 for v in one.values() if v == "test") == math.ceil(0.2 * 1003)
     other = {r.k: r.split for r in splits.holdout_split(df, "k", 0.2, 7).collect()}
     assert other != one
+    for n, share in ((0, 0.2), (1, 0.2), (5, 0.2), (7, 0.0), (7, 1.0)):
+        got = splits.holdout_split(df.limit(n), "k", share)
+        assert got.filter("split = 'test'").count() == math.ceil(share * n)
+        assert "Sort" not in got._jdf.queryExecution().executedPlan().toString()
 
 
 def test_random_split_share_and_seed(spark):
@@ -182,16 +186,18 @@ def test_tracked_experiment_beats_majority(spark, tables):
 
 
 @pytest.mark.parametrize("expr,n", [("id % 2", 1000), ("(id * 7919) % 10007 / 3.0", 5000), ("id % 97", 2001)])
-def test_kth_smallest_with_tiny_buckets_matches_sorting(spark, monkeypatch, expr, n):
-    # Few buckets and a small local limit force several narrowing passes,
-    # including windows made only of tied values.
-    monkeypatch.setattr(stages, "_LOCAL_RANK_LIMIT", 40)
-    monkeypatch.setattr(stages, "_BUCKETS", 6)
+def test_median_of_tied_values_with_a_coarse_sketch(spark, monkeypatch, expr, n):
+    monkeypatch.setattr(stages, "_ACCURACY", 20)
     df = spark.range(n).select(F.expr(expr).cast("double").alias("x"))
-    ordered = sorted(r.x for r in df.collect())
-    for k in (0, n // 3, (n - 1) // 2, n // 2, n - 1):
-        assert stages.kth_smallest(df, "x", k) == ordered[k]
-    assert stages.exact_median(df, "x") == statistics.median(ordered)
+    assert stages.exact_median(df, "x") == statistics.median(r.x for r in df.collect())
+
+
+def test_infinite_values_are_values_at_any_size(spark):
+    inf = float("inf")
+    for n in (10, 120_000):
+        df = spark.range(n).select(F.when(F.col("id") % 10 == 0, inf).when(F.col("id") % 10 == 1, -inf).otherwise(F.col("id")).alias("x"))
+        assert stages.exact_median(df, "x") == statistics.median(r.x for r in df.collect())
+    assert stages.exact_median(spark.createDataFrame([(inf,), (inf,), (1.0,)], "x double"), "x") == inf
 
 
 def test_exact_medians_of_several_columns(spark):
@@ -238,3 +244,25 @@ def test_heart_model_scores_unseen_categories(spark, tables, tmp_path):
              "strange", None)]
     scored = model.transform(jobs.clean_patients(spark.createDataFrame(rows, SCHEMAS["patients"]))).collect()
     assert len(scored) == 1 and 0 <= scored[0].prediction <= 4
+
+
+def test_neural_network_experiment_scores_and_records_unseen_rows(spark, tables, tmp_path):
+    with pytest.raises(ValueError):
+        jobs.neural_network_experiment_job(spark, "/nonexistent/folder", "RandomForest")
+    root = str(tmp_path / "run")
+    scored = jobs.neural_network_experiment_job(spark, tables, run_root=root)
+    n = spark.read.parquet(f"{tables}/observations.parquet").count()
+    held = math.ceil(0.2 * n)
+    parts = {r.part: r["count"] for r in scored.groupBy("part").count().collect()}
+    assert parts == {"holdout": held, "validation": math.ceil(0.2 * (n - held))}
+    runs = {r.metric: r.value for r in tracking.read_runs(spark, f"{root}/runs").collect()}
+    share = scored.filter("part = 'holdout'").agg(F.avg("label")).first()[0]
+    assert runs["accuracy"] > max(share, 1 - share) and "validation_accuracy" in runs and len(runs) == 6
+
+
+def test_preprocessed_features_are_scaled_numbers_then_indicators(spark, tables):
+    rows = modeling.preprocess_by_type(spark, tables).toPandas()
+    features = np.array(rows["features"].tolist())
+    assert np.abs(features[:, :4].mean(axis=0)).max() < 1e-6  # col1, year, month and day
+    assert np.allclose(features[:, :4].std(axis=0), 1)
+    assert set(np.unique(features[:, 4:])) <= {0.0, 1.0}

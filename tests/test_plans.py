@@ -66,3 +66,9 @@ def test_catalogue_join_broadcasts_the_catalogue(spark, tables):
     assert "BroadcastHashJoin" in plan
     broadcast_part = plan.split("BroadcastExchange", 1)[1]
     assert "product_name" in broadcast_part.split("FileScan", 1)[1].split("\n", 1)[0]
+
+
+def test_joins_that_keep_unmatched_rows_can_split_busy_keys(spark, tables):
+    for query in (retail.join_right, retail.join_full):
+        plan = query(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        assert "RightOuter" not in plan and "FullOuter" not in plan

@@ -96,6 +96,18 @@ def test_typed_table_enforces_declared_length_and_existence(spark, tmp_path):
         members.load_typed_table(spark, long_name, table, str(tmp_path / "t3"), replace=True)
 
 
+def test_creating_a_table_never_drops_a_managed_one(spark, tables):
+    from kiln.plans import members
+
+    name = f"managed_{uuid.uuid4().hex[:8]}"
+    spark.range(5).write.saveAsTable(name)
+    for replace in (False, True):
+        with pytest.raises(Exception):
+            members.create_typed_table(spark, tables, name, replace=replace)
+        assert spark.table(name).count() == 5
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_replaying_a_batch_rewrites_the_same_snapshot(spark, tmp_path):
     out = str(tmp_path / "out")
     schema = "customer_id long, d_orders long, d_quantity long, d_quantity_rows long, d_spend long, d_spend_rows long"
