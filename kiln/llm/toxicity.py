@@ -147,15 +147,18 @@ def _teachers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.binary()) for c in columns)], ["toxic", "features", "swapped"])
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of about ``TEACHERS`` documents of each class.
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from about ``TEACHERS`` documents of each class.
 
-    Rows with a null in either teach nothing.
+    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
+    Rows with a null in any of them teach nothing.
     """
-    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-    counts = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    labels = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
+    counts = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     part = F.when(F.col("toxic") == 1, min(1.0, TEACHERS / counts.get(1, 1))).otherwise(min(1.0, TEACHERS / counts.get(0, 1)))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part * 1_000_000)
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000)
+    # The chosen labels are few, whatever the number of documents, so no text is shuffled.
+    chosen = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     rows = chosen.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(_teachers, "toxic INT, features BINARY, swapped BINARY").collect()
     rows.sort(key=lambda r: (r["toxic"], r["features"]))
     read = lambda b: None if b is None else np.frombuffer(b, np.uint32)
@@ -187,6 +190,5 @@ def is_held_out() -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document of the ``documents`` table, learned from ``labels`` not held out."""
     documents = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~is_held_out())
-    model = fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    model = fit_toxicity(documents, read_table(spark, tables_dir, "labels").where(~is_held_out()))
     return with_toxicity(documents.select("doc_id", is_held_out().alias("held_out"), "text"), model).drop("text")
