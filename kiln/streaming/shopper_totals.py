@@ -1,131 +1,80 @@
 """Per-shopper purchase totals kept up to date as purchase files arrive.
 
 Only the latest version of each order (greatest ``loaded_ts``) counts, and a
-correction may arrive in any later file. The stream therefore keeps, per
-order, the version it has counted (Spark's checkpointed state store, keyed and
-partitioned by order_id) and emits *deltas*: when a newer version replaces the
-counted one, it retracts the old contribution and adds the new one. Each
-micro-batch folds its deltas, grouped per shopper, into the previous totals
-snapshot and writes the next snapshot under the batch id, so a replayed batch
-rewrites the same snapshot and nothing is counted twice after a restart.
+correction may arrive in any later file. Each micro-batch joins its orders with
+the versions counted before and writes what changes: the new version and the one
+it replaces. Taking the replaced versions out of the previous totals and adding
+the new ones gives the next snapshot. Both tables are written under the batch id
+and read only earlier batches, so a replayed batch rewrites the same rows and
+nothing is counted twice after a restart.
 """
 
 from __future__ import annotations
 
-import sys
-from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from kiln.sources.tables import SCHEMAS
 
-# The state processor runs in Python workers; ship this module with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STATE_SCHEMA = StructType(
-    [
-        StructField("loaded_us", LongType()),
-        StructField("customer_id", LongType()),
-        StructField("has_customer", BooleanType()),
-        StructField("quantity", LongType()),
-        StructField("has_quantity", BooleanType()),
-        StructField("price", LongType()),
-        StructField("has_price", BooleanType()),
-    ]
-)
-_DELTA_SCHEMA = (
-    "customer_id LONG, d_orders LONG, d_quantity LONG, d_quantity_rows LONG, d_spend LONG, d_spend_rows LONG"
-)
-TOTALS_SCHEMA = "customer_id BIGINT, orders BIGINT, total_quantity BIGINT, total_spend BIGINT"
-# transformWithState keeps its per-key state in RocksDB.
-_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _contribution(sign: int, customer, has_q, q, has_p, p) -> Row:
-    both = has_q and has_p
-    return Row(
-        customer_id=customer,
-        d_orders=sign,
-        d_quantity=sign * q if has_q else 0,
-        d_quantity_rows=sign if has_q else 0,
-        d_spend=sign * q * p if both else 0,
-        d_spend_rows=sign if both else 0,
-    )
+_SUMS = ("orders", "quantity", "quantity_rows", "spend", "spend_rows")
+
+
+def _changes(purchases: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """Per order of the batch that has a newer version than the counted one:
+    that version as ``new`` and the counted one, if any, as ``old``."""
+    numbers = [F.col(c).cast("long").alias(c) for c in ("quantity", "price")]
+    version = F.struct("loaded_ts", "customer_id", *numbers)
+    latest = purchases.groupBy("order_id").agg(F.max_by(version, "loaded_ts").alias("new"))
+    if counted is None:
+        return latest.withColumn("old", F.lit(None).cast(latest.schema["new"].dataType))
+    touched = counted.join(latest.select("order_id"), "order_id", "left_semi")
+    old = touched.groupBy("order_id").agg(F.max_by("new", "new.loaded_ts").alias("old"))
+    return latest.join(old, "order_id", "left").where("old IS NULL OR new.loaded_ts > old.loaded_ts")
 
 
-class LatestVersionDeltas(StatefulProcessor):
-    """Per order: keep the counted version; when a newer one arrives, emit a
-    row retracting the old contribution and one adding the new."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counted = handle.getValueState("counted", _STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues):
-        best = None
-        for r in rows:
-            if best is None or r.loaded_us > best.loaded_us:
-                best = r
-        if best is None:
-            return
-        old = self.counted.get()
-        if old is not None and best.loaded_us <= old[0]:
-            return  # an exact repeat or an older version: nothing changes
-        if old is not None and old[2]:
-            yield _contribution(-1, old[1], old[4], old[3], old[6], old[5])
-        has_c, has_q, has_p = best.customer_id is not None, best.quantity is not None, best.price is not None
-        c, q, p = (best.customer_id if has_c else 0), (best.quantity if has_q else 0), (best.price if has_p else 0)
-        if has_c:
-            yield _contribution(1, c, has_q, q, has_p, p)
-        self.counted.update((best.loaded_us, c, has_c, q, has_q, p, has_p))
-
-    def close(self) -> None:
-        pass
-
-
-def _deltas(purchases: DataFrame) -> DataFrame:
-    rows = purchases.select(
-        "order_id",
+def _contributions(changes: DataFrame, version: str, sign: int) -> DataFrame:
+    """What the ``version`` side of the changes adds to (1) or takes from (-1) the totals."""
+    quantity, price = F.col("quantity"), F.col("price")
+
+    def signed(value: Column) -> Column:
+        return F.coalesce(value, F.lit(0)).cast("long") * sign
+
+    return changes.select(f"{version}.*").where("customer_id IS NOT NULL").select(
         "customer_id",
-        F.col("quantity").cast("long").alias("quantity"),
-        F.col("price").cast("long").alias("price"),
-        # Microseconds since the epoch of the wall-clock time, independent of time zones.
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_ts)").alias("loaded_us"),
+        F.lit(sign).cast("long").alias("orders"),
+        signed(quantity).alias("quantity"),
+        signed(quantity.isNotNull().cast("int")).alias("quantity_rows"),
+        signed(quantity * price).alias("spend"),
+        signed((quantity * price).isNotNull().cast("int")).alias("spend_rows"),
     )
-    return rows.groupBy("order_id").transformWithState(LatestVersionDeltas(), _DELTA_SCHEMA, "Append", "None")
 
 
 def _fold_batch(output_dir: str):
+    written = set()
+
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        per_customer = batch.groupBy("customer_id").agg(
-            *[F.sum(c).alias(c) for c in ("d_orders", "d_quantity", "d_quantity_rows", "d_spend", "d_spend_rows")]
-        )
-        previous = _previous_snapshot(spark, output_dir, batch_id)
-        if previous is not None:
-            merged = previous.unionByName(per_customer).groupBy("customer_id").agg(
-                *[F.sum(c).alias(c) for c in ("d_orders", "d_quantity", "d_quantity_rows", "d_spend", "d_spend_rows")]
-            )
-        else:
-            merged = per_customer
-        merged.write.mode("overwrite").parquet(f"{output_dir}/totals/epoch={batch_id}")
+        versions, totals = f"{output_dir}/versions", f"{output_dir}/totals"
+        counted = spark.read.parquet(versions).where(F.col("epoch") < batch_id) if batch_id else None
+        _changes(batch, counted).write.mode("overwrite").parquet(f"{versions}/epoch={batch_id}")
+        changes = spark.read.parquet(f"{versions}/epoch={batch_id}")
+        rows = _contributions(changes, "new", 1).unionByName(_contributions(changes, "old", -1))
+        if batch_id:
+            rows = rows.unionByName(spark.read.parquet(f"{totals}/epoch={batch_id - 1}"))
+        snapshot = rows.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in _SUMS])
+        snapshot.write.mode("overwrite").parquet(f"{totals}/epoch={batch_id}")
+        written.add(batch_id)
+        # A replay of this batch needs the snapshot before it, and none older.
+        if batch_id - 2 in written:
+            _remove_folder(spark, f"{totals}/epoch={batch_id - 2}")
+            written.remove(batch_id - 2)
 
     return fold
 
 
-def _previous_snapshot(spark: SparkSession, output_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        snaps = spark.read.parquet(f"{output_dir}/totals")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None  # no snapshot written yet
-    epochs = [r["epoch"] for r in snaps.select("epoch").distinct().filter(F.col("epoch") < batch_id).collect()]
-    if not epochs:
-        return None
-    return snaps.filter(F.col("epoch") == max(epochs)).drop("epoch")
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def run_shopper_totals(
@@ -138,20 +87,17 @@ def run_shopper_totals(
     """Process every purchase file now present in ``source_dir`` (in arrival
     order, ``files_per_batch`` files per micro-batch) and stop.
 
-    Progress and per-order state live in ``checkpoint_dir``; running again
-    resumes from there and reads only files that arrived since. The per-order
-    state needs the RocksDB state store; the session's store provider is set
-    to it before the query starts.
+    Progress lives in ``checkpoint_dir``, counted versions and totals in
+    ``output_dir``; running again with both resumes from there and reads only
+    files that arrived since.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_PROVIDER)
     stream = (
         spark.readStream.schema(SCHEMAS["purchases"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
     query = (
-        _deltas(stream)
-        .writeStream.foreachBatch(_fold_batch(output_dir))
+        stream.writeStream.foreachBatch(_fold_batch(output_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -164,11 +110,11 @@ def read_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     snaps = spark.read.parquet(f"{output_dir}/totals")
     latest = snaps.agg(F.max("epoch")).first()[0]
     cur = snaps.filter(F.col("epoch") == latest)
-    return cur.filter(F.col("d_orders") > 0).select(
+    return cur.filter(F.col("orders") > 0).select(
         F.col("customer_id").cast("bigint"),
-        F.col("d_orders").cast("bigint").alias("orders"),
-        F.when(F.col("d_quantity_rows") > 0, F.col("d_quantity")).cast("bigint").alias("total_quantity"),
-        F.when(F.col("d_spend_rows") > 0, F.col("d_spend")).cast("bigint").alias("total_spend"),
+        F.col("orders").cast("bigint").alias("orders"),
+        F.when(F.col("quantity_rows") > 0, F.col("quantity")).cast("bigint").alias("total_quantity"),
+        F.when(F.col("spend_rows") > 0, F.col("spend")).cast("bigint").alias("total_spend"),
     )
 
 

@@ -46,6 +46,23 @@ def test_line_slice_reads_each_file_once(spark, tmp_path):
     assert got == [(1, 2, "l2"), (1, 3, "l3"), (1, 4, ""), (3, 2, "c"), (3, 3, "")]
 
 
+def test_line_slice_reads_plain_files_named_by_key(spark, tmp_path):
+    # Invented documents for the test.
+    for name, body in {"7.txt": "a\nb\n c \n", "12.txt": "x", "31": "p\nq\nr\ns"}.items():
+        (tmp_path / name).write_text(body)
+    got = sorted(tuple(r) for r in files.line_slice(spark, str(tmp_path), 2, 5).collect())
+    assert got == [(7, 2, "c"), (31, 2, "r"), (31, 3, "s")]
+
+
+def test_csv_never_splits_a_text_with_a_line_break(spark, tmp_path):
+    df = spark.createDataFrame([(1, "one\ntwo"), (2, None), (3, "plain")], "id int, note string")
+    with pytest.raises(Exception, match="line break"):
+        files.write_csv(df, str(tmp_path / "refused"))
+    files.write_csv(df, str(tmp_path / "kept"), multiline=True)
+    back = files.read_csv(spark, str(tmp_path / "kept"), df.schema, multiline=True)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_jdbc_round_trip_on_embedded_database(spark):
     url = f"jdbc:derby:memory:kiln_test_{uuid.uuid4().hex};create=true"
     rows = [(i, f"user{i}", None if i % 3 else f"u{i}@x", "Nome Ç", i % 90, T0) for i in range(1, 60)]
@@ -110,13 +127,18 @@ def test_creating_a_table_never_drops_a_managed_one(spark, tables):
 
 def test_replaying_a_batch_rewrites_the_same_snapshot(spark, tmp_path):
     out = str(tmp_path / "out")
-    schema = "customer_id long, d_orders long, d_quantity long, d_quantity_rows long, d_spend long, d_spend_rows long"
     fold = shopper_totals._fold_batch(out)
-    first = spark.createDataFrame([(1, 1, 2, 1, 20, 1), (2, 1, 5, 1, 50, 1)], schema)
-    second = spark.createDataFrame([(1, -1, -2, -1, -20, -1), (1, 1, 3, 1, 30, 1)], schema)
-    fold(first, 0)
+
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), SCHEMAS["purchases"])
+
+    fold(batch(_purchase(1, 1, 2, 10, 1), _purchase(2, 2, 5, 10, 1)), 0)
+    second = batch(_purchase(1, 1, 3, 10, 2))
     fold(second, 1)
     once = sorted(tuple(r) for r in shopper_totals.read_totals(spark, out).collect())
     fold(second, 1)  # the same batch again, as after a failure before its commit
     assert sorted(tuple(r) for r in shopper_totals.read_totals(spark, out).collect()) == once == [
         (1, 1, 3, 30), (2, 1, 5, 50)]
+    fold(batch(_purchase(1, 1, 9, 10, 1)), 2)  # older than what is counted
+    assert sorted(tuple(r) for r in shopper_totals.read_totals(spark, out).collect()) == once
+    assert sorted(d.name for d in (tmp_path / "out" / "totals").iterdir()) == ["epoch=1", "epoch=2"]
