@@ -174,6 +174,16 @@ def test_tracked_experiment_rejects_unknown_algorithm_before_reading(spark):
         jobs.tracked_experiment_job(spark, "/nonexistent/folder", "Boosting")
 
 
+def test_comparison_trains_all_algorithms_on_the_same_rows(spark, tmp_path):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = {(r.algorithm, r.metric): r.value for r in jobs.algorithm_comparison(spark, tables).collect()}
+    assert {a for a, _ in got} == {"RandomForest", "LogisticRegression", "NeuralNetwork"}
+    assert len(got) == 3 * len({m for _, m in got})
+    alone = jobs.tracked_experiment_job(spark, tables, "LogisticRegression", "e", str(tmp_path / "runs")).collect()
+    assert {(r.algorithm, r.metric): r.value for r in alone} == pytest.approx(
+        {k: v for k, v in got.items() if k[0] == "LogisticRegression"})
+
+
 def test_tracked_experiment_beats_majority(spark, tables):
     root = tempfile.mkdtemp(prefix="kiln-exp-") + "/exp"
     got = {r.metric: r.value for r in jobs.tracked_experiment_job(spark, tables, "LogisticRegression", "e", root).collect()}
