@@ -6,12 +6,13 @@ totals (one row per account and day) supplies each chunk's starting offset. A
 single account holding a large share of all entries is therefore spread over
 as many tasks as it has active days.
 
-``replay`` is a fold: a rejected withdrawal changes every later decision, so an
-account's entries must be visited one after another. The plan hash-partitions
-by account, sorts within partitions, and streams each partition through a
-small fold in Arrow batches. State is a handful of integers per partition, so
-memory stays flat however long an account's history is; only the sequential
-walk of one account cannot be split.
+``replay`` is a fold in general: interest depends on the balance before it, and
+a rejected withdrawal changes every later decision. But up to an account's first
+interest or first withdrawal over its limit, nothing is rejected for want of
+money, so the balance is a running total and splits by day like any other. Only
+what follows is sorted by account and streamed through a small fold in Arrow
+batches, which starts from the balance carried up to there. Its state is a
+handful of integers per partition, however long an account's history is.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import new_output_path
+
 # The fold below runs in Python workers; ship this module's code with it so
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,103 +95,76 @@ def _round_half_up_div(x: int, d: int) -> int:
     return q if x >= 0 else -q
 
 
+_REPLAYED = ["entry_id", "account_id", "ts", "kind", "reason", "change_cents", "balance_cents"]
 _REPLAY_SCHEMA = (
     "entry_id BIGINT, account_id BIGINT, ts TIMESTAMP_NTZ, kind STRING, "
-    "accepted BOOLEAN, reason STRING, change_cents BIGINT, balance_cents BIGINT"
+    "reason STRING, change_cents BIGINT, balance_cents BIGINT"
 )
 
 
 def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk sorted (account, ts, entry_id) rows; state carries across batches."""
-    account = None
-    balance = 0
-    last_entry = None
+    """Walk (account, ts, entry_id) rows in order; state carries across batches.
+
+    An account starts from ``carried_cents``. Entries with a reason are rejected already.
+    """
+    account, balance = None, 0
     for pdf in batches:
-        out_entry, out_acct, out_ts, out_kind, out_ok, out_reason, out_bal = [], [], [], [], [], [], []
-        out_change = []
-        entries = pdf["entry_id"].tolist()
-        accts = pdf["account_id"].tolist()
-        kinds = pdf["kind"].tolist()
-        amounts = pdf["amount_cents"].tolist()
-        has_amount = pdf["has_amount"].tolist()
-        rates = pdf["rate_micro"].tolist()
-        has_rate = pdf["has_rate"].tolist()
-        limits = pdf["limit_cents"].tolist()
-        tss = pdf["ts"].tolist()
-        for i in range(len(entries)):
-            acct = accts[i]
-            if acct != account:
-                account, balance, last_entry = acct, 0, None
-            entry = entries[i]
-            if entry == last_entry:
-                continue  # an exact repeat of the previous row counts once
-            last_entry = entry
-            before = balance
-            kind = kinds[i]
-            amount = amounts[i] if has_amount[i] else None
-            ok, reason = False, None
-            if kind in (OPEN, DEPOSIT):
-                if amount is None:
-                    reason = REASON_MISSING_AMOUNT
-                elif amount <= 0:
-                    reason = REASON_NOT_POSITIVE
-                else:
-                    balance += amount
-                    ok = True
-            elif kind == WITHDRAW:
-                lim = limits[i]
-                if amount is None:
-                    reason = REASON_MISSING_AMOUNT
-                elif amount <= 0:
-                    reason = REASON_NOT_POSITIVE
-                elif amount <= balance + lim:
-                    balance -= amount
-                    ok = True
-                else:
-                    reason = REASON_OVER_LIMIT
-            elif kind == INTEREST:
-                if not has_rate[i]:
-                    reason = REASON_MISSING_RATE
-                else:
-                    balance += _round_half_up_div(balance * rates[i], 1_000_000)
-                    ok = True
-            else:
-                reason = REASON_UNKNOWN_KIND
-            out_entry.append(entry)
-            out_acct.append(acct)
-            out_ts.append(tss[i])
-            out_kind.append(kind)
-            out_ok.append(ok)
-            out_reason.append(reason)
-            out_change.append(balance - before)
-            out_bal.append(balance)
-        yield pd.DataFrame(
-            {
-                "entry_id": pd.Series(out_entry, dtype="int64"),
-                "account_id": pd.Series(out_acct, dtype="int64"),
-                "ts": pd.Series(out_ts, dtype="datetime64[us]"),
-                "kind": pd.Series(out_kind, dtype="object"),
-                "accepted": pd.Series(out_ok, dtype="bool"),
-                "reason": pd.Series(out_reason, dtype="object"),
-                "change_cents": pd.Series(out_change, dtype="int64"),
-                "balance_cents": pd.Series(out_bal, dtype="int64"),
-            }
+        reasons, changes, balances = pdf["reason"].astype(object).tolist(), [], []
+        rows = zip(
+            *(pdf[c].tolist() for c in ("account_id", "carried_cents", "change_cents", "rate_micro", "limit_cents")),
+            pdf["reason"].notna().tolist(),
+            (pdf["kind"] == INTEREST).tolist(),
+            strict=True,
         )
+        for i, (of, carried, change, rate, limit, rejected, interest) in enumerate(rows):
+            if of != account:
+                account, balance = of, carried
+            if interest and not rejected:
+                change = _round_half_up_div(balance * rate, 1_000_000)
+            elif change < 0 and balance + change < -limit:
+                reasons[i], change = REASON_OVER_LIMIT, 0
+            balance += change
+            changes.append(change)
+            balances.append(balance)
+        yield pdf.assign(
+            reason=pd.Series(reasons, index=pdf.index, dtype="object"), change_cents=changes, balance_cents=balances
+        )[_REPLAYED]
+
+
+def _with_changes(entries: DataFrame) -> DataFrame:
+    """Add ``reason``, why an entry is rejected whatever the balance (else null), and
+    ``change_cents``, what it adds to the balance if accepted (0 for interest)."""
+    kind, amount = F.col("kind"), F.col("amount_cents")
+    reason = (
+        F.when(
+            kind.isin(OPEN, DEPOSIT, WITHDRAW),
+            F.when(amount.isNull(), REASON_MISSING_AMOUNT).when(amount <= 0, REASON_NOT_POSITIVE),
+        )
+        .when(kind == INTEREST, F.when(F.col("rate_micro").isNull(), REASON_MISSING_RATE))
+        .otherwise(REASON_UNKNOWN_KIND)
+    )
+    change = F.when(F.col("reason").isNotNull() | (kind == INTEREST), 0).when(kind == WITHDRAW, -amount).otherwise(amount)
+    return entries.withColumn("reason", reason).withColumn("change_cents", change.cast("bigint"))
 
 
-def replay(ledger: DataFrame, accounts: DataFrame, partitions: int | None = None) -> DataFrame:
+def replay(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Replay every distinct ledger entry per account in (ts, entry_id) order.
 
     Rules: ``open``/``deposit`` add a positive amount; ``withdraw`` of a positive
     amount is accepted when ``amount <= balance + limit`` (the account's
     overdraft limit; 0 for savings, missing accounts or a null limit);
     ``interest`` adds ``balance * rate`` rounded half up to cents; everything
-    else is rejected and leaves the balance unchanged.
+    else is rejected and leaves the balance unchanged. Entries need an account
+    and a ``ts``.
 
     Returns one row per distinct entry: ``entry_id, account_id, ts, kind,
     accepted, reason, change, balance`` with ``change`` and ``balance`` the
     exact ``DECIMAL(38,2)`` change the entry made and the balance after it.
+
+    The running totals are written once, to the shared checkpoint folder, and read
+    again by each of the steps that need them.
     """
+    spark = ledger.sparkSession
     limits = accounts.select(
         "account_id",
         F.when(F.col("kind") == "savings", F.lit(0))
@@ -196,29 +172,56 @@ def replay(ledger: DataFrame, accounts: DataFrame, partitions: int | None = None
         .cast("bigint")
         .alias("limit_cents"),
     )
+    # Exact integers (cents, millionths), so that the fold never sees a float.
     entries = ledger.select(
         "entry_id",
         "account_id",
         "ts",
         "kind",
-        # Exact integers (cents, millionths) with explicit presence flags, so
-        # the fold never sees a float.
-        F.coalesce((F.col("amount") * 100).cast("bigint"), F.lit(0).cast("bigint")).alias("amount_cents"),
-        F.col("amount").isNotNull().alias("has_amount"),
-        F.coalesce((F.col("rate") * 1_000_000).cast("bigint"), F.lit(0).cast("bigint")).alias("rate_micro"),
-        F.col("rate").isNotNull().alias("has_rate"),
+        (F.col("amount") * 100).cast("bigint").alias("amount_cents"),
+        (F.col("rate") * 1_000_000).cast("bigint").alias("rate_micro"),
+        F.to_date("ts").alias("day"),
+    )
+    entries = (
+        entries.join(limits, "account_id", "left")
+        .withColumn("limit_cents", F.coalesce("limit_cents", F.lit(0).cast("bigint")))
+        .repartition("account_id", "day")
+        .dropDuplicates()
     )
-    by_account = entries.repartition(partitions, "account_id") if partitions else entries.repartition("account_id")
-    walked = (
-        by_account.join(limits, "account_id", "left")
-        .withColumn("limit_cents", F.coalesce(F.col("limit_cents"), F.lit(0).cast("bigint")))
+    totals = running_total(
+        _with_changes(entries).drop("amount_cents"),
+        ["account_id"], ["ts", "entry_id"], F.col("change_cents"), "ts", name="balance_cents", day_column="day",
+    )
+    path = new_output_path(spark, "ledger-totals")
+    totals.write.parquet(path)
+    totals = spark.read.schema(totals.schema).parquet(path)
+
+    place = F.struct("ts", "entry_id")
+    interest = (F.col("kind") == INTEREST) & F.col("reason").isNull()
+    over_limit = (F.col("change_cents") < 0) & (F.col("balance_cents") < -F.col("limit_cents"))
+    turns = (
+        totals.filter(interest | over_limit)
+        .groupBy("account_id")
+        .agg(
+            F.min(place).alias("turn"),
+            F.min_by(F.col("balance_cents") - F.col("change_cents"), place).alias("carried_cents"),
+        )
+    )
+    located = totals.join(turns, "account_id", "left")
+    before = located.filter(F.col("turn").isNull() | (place < F.col("turn"))).select(*_REPLAYED)
+    after = (
+        located.filter(place >= F.col("turn"))
+        .withColumn("rate_micro", F.coalesce("rate_micro", F.lit(0).cast("bigint")))
+        .drop("turn", "balance_cents")
+        .repartition("account_id")
         .sortWithinPartitions("account_id", "ts", "entry_id")
         .mapInPandas(_fold_partitions, _REPLAY_SCHEMA)
     )
-    cents = {"balance": "balance_cents", "change": "change_cents"}
-    return walked.withColumns(
-        {name: (F.col(c).cast("decimal(38,0)") / 100).cast("decimal(38,2)") for name, c in cents.items()}
-    ).drop(*cents.values())
+    money = lambda cents: (F.col(cents).cast("decimal(38,0)") / 100).cast("decimal(38,2)")
+    return before.union(after).select(
+        "entry_id", "account_id", "ts", "kind", F.col("reason").isNull().alias("accepted"), "reason",
+        money("change_cents").alias("change"), money("balance_cents").alias("balance"),
+    )
 
 
 def account_summary(replayed: DataFrame) -> DataFrame:

@@ -94,6 +94,24 @@ def test_replay_matches_brute_force_on_random_ledgers(spark):
     assert replay(spark, entries, acc) == _brute_replay(entries, limits)
 
 
+def test_replay_carries_running_totals_into_the_sequential_part(spark):
+    rnd = random.Random(5)
+    # Long plain histories over many days; interest and refused withdrawals come late, or never (account 3).
+    entries = [(i, i % 3 + 1, ts(60 * i), "withdraw" if i % 4 == 0 else "deposit", D(rnd.randint(1, 900)), None)
+               for i in range(1, 500)]
+    entries += [(600, 1, ts(60 * 400), "interest", None, D("0.031250")), (601, 2, ts(60 * 450), "withdraw", D("1000000"), None),
+                (602, 2, ts(60 * 450), "interest", None, D("-0.010000"))]
+    entries = [e if e[1] != 3 else (*e[:3], "deposit", *e[4:]) for e in entries]
+    entries += entries[100:130]  # exact repeats
+    rnd.shuffle(entries)
+    # Without accounts there is no overdraft.
+    assert replay(spark, entries, []) == _brute_replay(entries, {})
+
+
+def test_replay_of_an_empty_ledger_is_empty(spark):
+    assert replay(spark, [], []) == {}
+
+
 def test_running_total_splits_by_day_and_matches_prefix_sums(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.choice([1, 2]), dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 200)),
