@@ -4,7 +4,8 @@ Texts become templates: numbers, units after them and names turn into typed plac
 all other words lose case and punctuation. Windows of 13 template words that a document
 shares with a benchmark item, by a hash join, are candidates. A question with other
 parameters puts the same value wherever the original has the same one, and different
-values elsewhere; candidates whose slots contradict that are dropped.
+values elsewhere; candidates whose slots contradict that are dropped. Windows that are half
+placeholders or more, as in sums, say little by themselves and match only with equal values.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ _WINDOWS = "id BIGINT, window BIGINT, at BIGINT, slots ARRAY<BIGINT>"
 
 
 def _windows(widths: list[int] | None, cells=None):
-    """Windows of template words, mostly plain ones, with the values of their slots.
+    """Windows of template words with the values of their slots.
 
     Without ``widths`` the texts are benchmark items: short ones are one window as a whole.
     """
@@ -97,10 +98,13 @@ def _windows(widths: list[int] | None, cells=None):
                 slots_before = np.r_[0, np.cumsum(slot)]
                 for width in widths if widths is not None else [min(WINDOW, max(len(plain), MIN_WORDS))]:
                     found = window_hashes(plain, width)
-                    good = 2 * (slots_before[width:] - slots_before[: len(found)]) < width if len(found) else np.empty(0, bool)
-                    if cells is not None and len(found):
-                        good &= cells.value[found >> np.uint64(64 - _CELL_BITS)]
-                    for at in np.flatnonzero(good):
+                    if not len(found):
+                        continue
+                    by_value = 2 * (slots_before[width:] - slots_before[: len(found)]) >= width
+                    if by_value.any():
+                        found = np.where(by_value, ~window_hashes(values, width), found)
+                    known = np.arange(len(found)) if cells is None else np.flatnonzero(cells.value[found >> np.uint64(64 - _CELL_BITS)])
+                    for at in known:
                         rows[0].append(doc)
                         rows[1].append(int(signed(found[at : at + 1])[0]))
                         rows[2].append(int(at))

@@ -18,11 +18,12 @@ def test_finds_items_with_other_parameters(spark):
         (1, f"Before it. {ITEM} After it."), (2, f"some text first: {other.upper().replace('ROBERT', 'Robert')} And more."), (3, halves),
         (4, None), (5, ""), (6, "| ! ?"), (7, "I asked: what is the boiling\n point of pure water"), (None, ITEM), (8, "7 8 9 " * 40),
         (9, "Aa Bb Cc Dd Ee Ff Gg " * 9), (10, f"{ITEM}\n{other}"),
+        (11, "so 1 2 3 4 5 6 7 8 9 10 11 12 13 14 it is"), (12, "so 1 2 3 4 5 6 7 8 9 10 11 99 13 14 it is"),
     ]
     documents = spark.createDataFrame([(*r, 0) for r in rows], "doc_id BIGINT, text STRING, item_id INT")
     benchmark = spark.createDataFrame([(1, ITEM), (2, SHORT), (3, None), (4, "Why?"), (5, ""), (6, "1 2 3 4 5 6 7 8 9 10 11 12 13 14")], "item_id BIGINT, text STRING")
     got = {r.doc_id: r["items"] for r in decontamination.benchmark_matches(documents, benchmark).collect()}
-    assert got == {1: [1], 2: [1], 7: [2], 10: [1]}
+    assert got == {1: [1], 2: [1], 7: [2], 10: [1], 11: [6]}
     assert decontamination.benchmark_matches(documents, benchmark.limit(0)).count() == 0
     assert decontamination.benchmark_matches(documents.limit(0), benchmark).count() == 0
 
