@@ -1,10 +1,11 @@
 """Documents that contain benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, units after them and names turn into typed placeholders,
-all other words lose case and punctuation. Windows of 13 template words that a document
-shares with a benchmark item, by a hash join, are candidates. A question with other
-parameters puts the same value wherever the original has the same one, and different
-values elsewhere; candidates whose slots contradict that are dropped. Windows that are half
+all other words lose case and punctuation. Windows of 13 words that a document shares with
+a benchmark item, by a hash join, are candidates. Each window is looked up by its words,
+which finds plain copies, and by its template. A question with other parameters puts the
+same value wherever the original has the same one, and different values elsewhere;
+candidates whose slots contradict that are dropped. Windows that are half
 placeholders or more, as in sums, say little by themselves and match only with equal values.
 """
 
@@ -19,12 +20,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.words import signed, texts, window_hashes
+from kiln.llm.words import mix, signed, texts, window_hashes
 from kiln.sources.tables import read_table
 
 WINDOW = 13
 # Items with fewer words than this are too common to tell anything.
 MIN_WORDS = 6
+# So many words besides placeholders show a copy with other parameters. Items that have fewer
+# must share all of them, and no fewer than the second number.
+ENOUGH_WORDS = 7
+LEAST_WORDS = 4
 
 UNITS = frozenset(
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers mg g kg t lb lbs oz"
@@ -38,6 +43,8 @@ _EDGES = ".,;:!?\"'()[]{}<>«»“”‘’„…|*#&_"
 _ENDS = (".", "!", "?", ":", "…")
 _NAME, _IS_NUMBER, _UNIT, _END = (np.uint64(x) for x in (1, 2, 4, 8))
 _VALUE = np.uint64(15)
+# Placeholders; the values of words are larger.
+_NUMBER_SLOT, _UNIT_SLOT, _NAME_SLOT = (np.uint64(x) for x in (1, 2, 3))
 _CELL_BITS = 22
 
 
@@ -64,53 +71,64 @@ class _Words(dict):
         return code
 
 
-def template(text: bytes | None, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The template word at each place, the value it stands for, and whether it is a placeholder."""
+def template(text: bytes | None, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: its template word, the same if a text began there, its value, and whether it may be a name."""
     split = text.split() if text else []
     codes = np.fromiter(map(words.__getitem__, split), np.uint64, len(split))
     codes = codes[codes > 0]
-    number = codes & _IS_NUMBER > 0
+    number, capital = codes & _IS_NUMBER > 0, codes & _NAME > 0
     begins = np.r_[True, codes[:-1] & _END > 0][: len(codes)]
     unit = (codes & _UNIT > 0) & np.r_[False, number[:-1]][: len(codes)]
-    name = (codes & _NAME > 0) & ~begins
     values = codes & ~_VALUE
-    plain = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), np.where(name, np.uint64(3), values)))
-    return plain, values, number | unit | name
+    first = np.where(number, _NUMBER_SLOT, values)
+    return np.where(unit, _UNIT_SLOT, np.where(capital & ~begins, _NAME_SLOT, first)), first, values, capital
 
 
-_WINDOWS = "id BIGINT, window BIGINT, at BIGINT, slots ARRAY<BIGINT>"
+def template_hashes(plain: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each window's template, which depends on nothing before the window."""
+    rest = window_hashes(plain[1:], width - 1)
+    return mix(first[: len(rest)] ^ mix(rest))
+
+
+_WINDOWS = "id BIGINT, window BIGINT, at BIGINT, slots ARRAY<BIGINT>, words ARRAY<BIGINT>, needed INT"
 
 
 def _windows(widths: list[int] | None, cells=None):
-    """Windows of template words with the values of their slots.
+    """Windows by their words, and by their templates with the values of their slots.
 
-    Without ``widths`` the texts are benchmark items: short ones are one window as a whole.
+    ``words`` has the places of a template's words that are no placeholders, and ``needed`` how
+    many of them a copy must share; it is 0 for windows by their words. Without ``widths`` the
+    texts are benchmark items: short ones are one window as a whole.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words()
+        known_words = _Words()
         for batch in batches:
-            rows: list[list] = [[], [], [], []]
+            rows: list[list] = [[], [], [], [], [], []]
             for doc, text in zip(batch.column(0).to_pylist(), texts(batch.column(1)), strict=True):
                 if doc is None or not text:
                     continue
-                plain, values, slot = template(text, words)
-                slots_before = np.r_[0, np.cumsum(slot)]
+                plain, first, values, capital = template(text, known_words)
+                # Capitalised words that begin a sentence may be names too, so no copy needs them.
+                needed = min(ENOUGH_WORDS, max(LEAST_WORDS, int(((plain > _NAME_SLOT) & ~capital).sum())))
                 for width in widths if widths is not None else [min(WINDOW, max(len(plain), MIN_WORDS))]:
-                    found = window_hashes(plain, width)
-                    if not len(found):
-                        continue
-                    by_value = 2 * (slots_before[width:] - slots_before[: len(found)]) >= width
-                    if by_value.any():
-                        found = np.where(by_value, ~window_hashes(values, width), found)
-                    known = np.arange(len(found)) if cells is None else np.flatnonzero(cells.value[found >> np.uint64(64 - _CELL_BITS)])
-                    for at in known:
-                        rows[0].append(doc)
-                        rows[1].append(int(signed(found[at : at + 1])[0]))
-                        rows[2].append(int(at))
-                        rows[3].append(signed(values[at : at + width][slot[at : at + width]]))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(rows, kinds, strict=True)], ["id", "window", "at", "slots"])
+                    for by_template, found in ((False, ~window_hashes(values, width)), (True, template_hashes(plain, first, width))):
+                        known = np.arange(len(found)) if cells is None else np.flatnonzero(cells.value[found >> np.uint64(64 - _CELL_BITS)])
+                        for at in known:
+                            window = np.r_[first[at], plain[at + 1 : at + width]]
+                            is_slot = window <= _NAME_SLOT
+                            if by_template and 2 * is_slot.sum() >= width:
+                                continue
+                            rows[0].append(doc)
+                            rows[1].append(int(signed(found[at : at + 1])[0]))
+                            rows[2].append(int(at))
+                            rows[3].append(signed(values[at : at + width][is_slot]) if by_template else [])
+                            rows[4].append(at + np.flatnonzero(~is_slot) if by_template else [])
+                            rows[5].append(needed if by_template else 0)
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(r, k) for r, k in zip(rows, kinds, strict=True)], ["id", "window", "at", "slots", "words", "needed"]
+            )
 
     return run
 
@@ -132,21 +150,26 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     widths = sorted(r[0] for r in benchmark.select("text").mapInArrow(_widths, "width INT").distinct().collect())
     items = benchmark.select("item_id", "text").mapInArrow(_windows(None), _WINDOWS).distinct()
-    items = items.select(F.col("id").alias("item_id"), "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    items = items.select(F.col("id").alias("item_id"), "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "words", "needed")
     # A filter of fixed size holds back windows that no item has; the join then decides.
     cells = np.zeros(1 << _CELL_BITS, bool)
     cells[[r[0] for r in items.select(F.shiftrightunsigned("window", 64 - _CELL_BITS)).distinct().collect()]] = True
-    found = documents.select("doc_id", "text").mapInArrow(_windows(widths, spark.sparkContext.broadcast(cells)), _WINDOWS)
+    found = documents.select("doc_id", "text").mapInArrow(_windows(widths, spark.sparkContext.broadcast(cells)), _WINDOWS).drop("words", "needed")
     pairs = F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))
     # Windows of one copy of an item keep their distance from the item's own.
     copies = (
         found.join(items, "window")
         .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.count("*").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        .agg(
+            F.size(F.collect_set("at")).cast("long").alias("n_windows"),
+            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("n_words"),
+            F.min("needed").alias("needed"),
+        )
     )
     distinct = lambda field: F.size(F.array_distinct(F.col(f"pairs.{field}")))
     consistent = (distinct("a") == F.size("pairs")) & (distinct("b") == F.size("pairs"))
-    return copies.where(consistent).groupBy("doc_id").agg(
+    return copies.where((F.col("needed") == 0) | (consistent & (F.col("n_words") >= F.col("needed")))).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("item_id")).alias("items"), F.max("n_windows").alias("n_windows")
     )
 

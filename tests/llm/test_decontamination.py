@@ -37,6 +37,18 @@ def test_contradicting_slots_are_dropped(spark):
     assert [r.doc_id for r in decontamination.benchmark_matches(documents, benchmark).collect()] == [1]
 
 
+def found_in(spark, item, texts):
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING")
+    return sorted(r.doc_id for r in decontamination.benchmark_matches(documents, benchmark).collect())
+
+
+def test_finds_copies_after_text_that_ends_no_sentence(spark):
+    rich = "In Rome Anna met Peter and Maria, in Paris Otto met Clara and Hugo, who all left on Monday."
+    for item in (SHORT, "In which year did the war end?", rich):
+        assert found_in(spark, item, [f"A heading\n{item}", f"Question 5\n{item} More.", f"one two {item.lower()}", "Question 5\nIn which"]) == [0, 1, 2]
+
+
 def test_finds_every_whole_passage(spark, tables):
     documents = spark.read.parquet(f"{tables}/documents.parquet").collect()
     items = [" ".join(r.text.split()) for r in spark.read.parquet(f"{tables}/benchmark.parquet").collect() if r.text]
