@@ -5,8 +5,9 @@ all other words lose case and punctuation. Windows of 13 words that a document s
 a benchmark item, by a hash join, are candidates. Each window is looked up by its words,
 which finds plain copies, and by its template. A question with other parameters puts the
 same value wherever the original has the same one, and different values elsewhere;
-candidates whose slots contradict that are dropped. Windows that are half
-placeholders or more, as in sums, say little by themselves and match only with equal values.
+candidates whose slots contradict that are dropped. Windows that are mostly placeholders, as
+in lists of quantities, say little by themselves: the windows of one copy must together
+share enough words that are no placeholders.
 """
 
 from __future__ import annotations
@@ -117,7 +118,7 @@ def _windows(widths: list[int] | None, cells=None):
                         for at in known:
                             window = np.r_[first[at], plain[at + 1 : at + width]]
                             is_slot = window <= _NAME_SLOT
-                            if by_template and 2 * is_slot.sum() >= width:
+                            if by_template and is_slot.all():
                                 continue
                             rows[0].append(doc)
                             rows[1].append(int(signed(found[at : at + 1])[0]))

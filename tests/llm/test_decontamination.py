@@ -49,6 +49,17 @@ def test_finds_copies_after_text_that_ends_no_sentence(spark):
         assert found_in(spark, item, [f"A heading\n{item}", f"Question 5\n{item} More.", f"one two {item.lower()}", "Question 5\nIn which"]) == [0, 1, 2]
 
 
+def test_finds_lists_of_quantities_with_other_values(spark):
+    item = "Anna kauft 3 Äpfel und 5 Birnen, Peter kauft 7 Pflaumen und 9 Kirschen. Wie viele Früchte haben Anna und Peter zusammen?"
+    names = item.replace("Anna", "Lena").replace("Peter", "Otto")
+    numbers = item.replace("3", "13").replace("5", "4").replace("7", "8")
+    wrong = names.replace("Lena und Otto", "Otto und Otto")
+    by_chance = "Lena kauft 4 Hefte und 6 Stifte, Otto holt 8 Bücher und 2 Mappen. Das ist alles, was Lena und Otto heute brauchen."
+    assert found_in(spark, item, [f"Aufgabe 1\n{names}", numbers, wrong, by_chance]) == [0, 1]
+    short = "Anna kauft 3 Äpfel und 5 Birnen, dann kauft Peter 7 Pflaumen"
+    assert found_in(spark, short, [short.replace("3", "4").replace("Peter", "Otto"), "Anna 3 Äpfel 5 Birnen Peter 7 Pflaumen"]) == [0]
+
+
 def test_finds_every_whole_passage(spark, tables):
     documents = spark.read.parquet(f"{tables}/documents.parquet").collect()
     items = [" ".join(r.text.split()) for r in spark.read.parquet(f"{tables}/benchmark.parquet").collect() if r.text]
