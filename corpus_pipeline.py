@@ -23,9 +23,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id, and one row of each id and text."""
     copies = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without_repeated_rows(docs).join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row of each ``doc_id`` and ``text``. Only rows that share an id are grouped by their texts."""
+    shared = docs.groupBy(F.col("doc_id").alias("shared")).count().where("count > 1").select("shared")
+    same = F.col("doc_id").eqNullSafe(F.col("shared"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    one_each = docs.join(shared, same, "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("others"))
+    return docs.join(shared, same, "left_anti").unionByName(one_each.select("doc_id", "text", "others.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

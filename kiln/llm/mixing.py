@@ -15,12 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.llm.words import WORD_PATTERN, texts
-from kiln.session import checkpoint_root
+from kiln.session import checkpoint_root, new_output_path
 from kiln.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -80,7 +80,7 @@ def _shard_quotas(shards: pd.DataFrame) -> pd.DataFrame:
 
 def _take(rows: pd.DataFrame) -> pd.DataFrame:
     """The word ranges taken of each document of a shard, and how often."""
-    rows = rows.sort_values(["at", "doc_id", "size"], ignore_index=True)
+    rows = rows.sort_values(["at", "doc_id", "size", "text_hash"], ignore_index=True)
     size, blocks, quota = rows["size"].to_numpy(), int(rows["blocks"][0]), int(rows["quota"][0])
     ends = np.cumsum(size)
     spans: list[list[dict]] = [[] for _ in size]
@@ -99,7 +99,7 @@ def _take(rows: pd.DataFrame) -> pd.DataFrame:
             for k in range(first[i], last[i]):
                 if times[k]:
                     spans[i].append({"start": max(int(edges[k]) - begin, 0), "stop": int(min(edges[k + 1], ends[i])) - begin, "times": int(times[k])})
-    return pd.DataFrame({"doc_id": rows["doc_id"], "size": size, "place": rows["place"], "spans": spans})
+    return pd.DataFrame({"row": rows["row"], "doc_id": rows["doc_id"], "size": size, "place": rows["place"], "spans": spans})
 
 
 def mixture(documents: DataFrame) -> DataFrame:
@@ -112,10 +112,16 @@ def mixture(documents: DataFrame) -> DataFrame:
     word ranges ``start`` to ``stop`` with the number of ``times`` they are taken. Rows that
     share an id are mixed as documents of their own.
     """
+    return _mixture(documents, F.lit(0)).drop("row")
+
+
+def _mixture(documents: DataFrame, row: Column) -> DataFrame:
+    """``mixture`` with the ``row`` of each document."""
     spark = documents.sparkSession
     checkpoint_root(spark)
     sized = documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
+        row.cast("long").alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
     ).checkpoint()
     # One row for each source: their number doesn't follow that of the documents.
     rows = sized.groupBy("source").agg(F.sum("size"), F.count("*")).collect()
@@ -133,16 +139,16 @@ def mixture(documents: DataFrame) -> DataFrame:
     )
     at = F.xxhash64(F.lit(SEED), "doc_id")
     dealt = sized.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "place", "seats", at.alias("at"), F.pmod(F.xxhash64(at), "shards").alias("shard")
+        "row", "doc_id", "text_hash", "size", "place", "seats", at.alias("at"), F.pmod(F.xxhash64(at), "shards").alias("shard")
     )
     quotas = (
         dealt.groupBy("place", "shard").agg(F.sum("size").alias("words"), F.first("seats").alias("seats"))
         .groupBy("place").applyInPandas(_shard_quotas, "place INT, shard BIGINT, blocks BIGINT, quota BIGINT")
     )
     taken = dealt.drop("seats").join(quotas, ["place", "shard"]).groupBy("place", "shard").applyInPandas(
-        _take, "doc_id BIGINT, size BIGINT, place INT, spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT, times: INT>>"
+        _take, "row BIGINT, doc_id BIGINT, size BIGINT, place INT, spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT, times: INT>>"
     )
-    return taken.join(sources, "place").select("doc_id", "size", "source_size", "target", "spans")
+    return taken.join(sources, "place").select("row", "doc_id", "size", "source_size", "target", "spans")
 
 
 def _copies(position: int):
@@ -167,11 +173,16 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """The texts of the mix: a row for each ``copy`` of a document, with the words it takes.
 
     All columns stay and ``copy`` (from 1) follows. A copy that lacks words has line breaks
-    where they are missing and single spaces between the rest. The ids must be distinct.
+    where they are missing and single spaces between the rest. Rows that share an id, or have
+    none, are documents of their own.
     """
-    documents = documents.drop("copy")
-    taken = mixture(documents).where("size(spans) > 0").select(F.col("doc_id").alias("__doc"), "spans")
-    joined = documents.join(taken, F.col("doc_id") == F.col("__doc")).drop("__doc")
+    spark, documents = documents.sparkSession, documents.drop("copy")
+    # Written with their numbers, rows keep them however often they are read.
+    path = new_output_path(spark, "numbered-documents")
+    documents.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    taken = _mixture(numbered, F.col("__row")).where("size(spans) > 0").select(F.col("row").alias("__row"), "spans")
+    joined = numbered.join(taken, "__row").drop("__row")
     schema = T.StructType([*documents.schema.fields, T.StructField("copy", T.IntegerType())])
     return joined.mapInArrow(_copies(documents.columns.index("text")), schema)
 

@@ -15,7 +15,8 @@ def test_each_stage_does_its_part(spark, tmp_path):
         50: None, 51: "", 52: "12 34 | 56", 60: near, 61: near + " more", 62: near.upper(),
         70: f"{text(60)} {passage} {text(60)}", 71: f"{text(60)} {passage} {text(60)}", 80: f"{text(50)} {item} {text(50)}",
     }
-    documents = spark.createDataFrame([(i, t, "en", f"s{i % 3}", 0) for i, t in rows.items()], "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
+    repeated = [*rows.items(), *[(0, rows[0])] * 30]
+    documents = spark.createDataFrame([(i, t, "en", f"s{i % 3}", 0) for i, t in repeated], "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
     documents.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
 
@@ -24,6 +25,7 @@ def test_each_stage_does_its_part(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path)).checkpoint()
         assert docs.columns == documents.columns
         kept.append({r.doc_id: r.text for r in docs.collect()})
+        assert docs.count() == len(kept[-1]) + 30 * (len(kept) == 1)
     assert rows.keys() - kept[0].keys() == {50, 51, 52}
     assert kept[0].keys() - kept[1].keys() == {61, 62}
     assert kept[1].keys() == kept[2].keys() and passage in kept[2][70] and passage not in kept[2][71]

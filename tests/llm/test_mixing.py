@@ -50,6 +50,13 @@ def test_taken_words_meet_targets_and_reruns_agree(spark, tmp_path):
     assert taken == dict(zip(got["doc_id"], got["taken"], strict=True))
 
 
+def test_rows_that_share_an_id_are_mixed_once_each(spark):
+    rows = [(i % 3 or None, f"t{i % 5} " + "w " * 99, "s") for i in range(60)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")).collect()
+    assert sum(len(r.text.split()) for r in mixed) == 60 * 100
+    assert sorted((r.doc_id or 0, r.text) for r in mixed) == sorted((r[0] or 0, r[1]) for r in rows)
+
+
 def test_copies_hold_the_words_taken(spark):
     rows = [(i, " ".join(f"w{k}" for k in range(i * 7)), f"s{i % 3}", i) for i in range(60)]
     documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING, copy INT")
