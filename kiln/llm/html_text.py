@@ -3,8 +3,9 @@
 Pages of one host are made from templates. Their DOM trees, reduced to the elements that
 hold blocks of text, are aligned by simple tree matching into one wrapper for each host:
 a tree of all elements, with the text of each where all pages have the same, or a mark that
-it varies. Constant elements belong to the template; varying slots are content, unless
-their role says otherwise, as for menus and adverts, which vary too.
+it varies. Elements constant over a real share of the host's distinct pages belong to the
+template; all others are content, unless their role says otherwise, as for menus and
+adverts, which vary too.
 
 Wrappers merge like sums do: each task builds its own, and those of a host are then
 merged, so a host with a third of all pages is no single task's work.
@@ -49,6 +50,8 @@ _WORD = re.compile(r"[a-z]+")
 # same name so many are told apart; those that follow are repetitions of the last one.
 _MAX_DEPTH = 100
 _MAX_ALIKE = 6
+# Constant elements of fewer of a host's pages may be shared by versions of one article.
+TEMPLATE_SHARE = 0.3
 
 
 class Element:
@@ -146,10 +149,15 @@ def wrapper_of(element: Element) -> list:
         child = wrapper_of(slot[0])
         for repetition in slot[1:]:
             child = merge_wrappers(child, wrapper_of(repetition))
-        children.append([*child[:2], 1, *child[3:]])
+        children.append(_on_one_page(child) if len(slot) > 1 else child)
     return [element.name, element.chrome, 1, element.text_hash(), children]
 
 
+def _on_one_page(wrapper: list) -> list:
+    """The wrapper of repetitions, each element counted once."""
+    return [*wrapper[:2], 1, wrapper[3], [_on_one_page(c) for c in wrapper[4]]]
+
+
 def _align(first: list, second: list, name, children) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching of two lists of trees: the size of the best match, and its pairs of roots."""
     best = [[0] * (len(second) + 1) for _ in range(len(first) + 1)]
@@ -198,7 +206,7 @@ def _varies(wrapper: list) -> bool:
 def main_text(page: str | None, wrapper: list | None) -> str:
     """The blocks of the page's main text, joined by spaces.
 
-    That is what varies or is unknown to the wrapper, and no chrome; of that, the articles or
+    That is what varies, is rare or is unknown to the wrapper, and no chrome; of that, the articles or
     the main element if the page has them. If nothing varies, as on a host with one page or
     copies of one page, constant text counts as content too.
     """
@@ -206,12 +214,13 @@ def main_text(page: str | None, wrapper: list | None) -> str:
         return ""
     root = parse(page)
     varies = wrapper is not None and wrapper[2] > 1 and _varies(wrapper)
+    least = max(2, TEMPLATE_SHARE * wrapper[2]) if varies else 0
     blocks: list[tuple[str, str]] = []
 
     def walk(element: Element, known: list | None, within: str) -> None:
         if element.chrome:
             return
-        constant = varies and known is not None and known[2] > 1 and known[3] not in (0, -1) and known[3] == element.text_hash()
+        constant = known is not None and known[2] >= least and known[3] not in (0, -1) and known[3] == element.text_hash()
         within = element.tag if element.tag in ("article", "main") and within != "article" else within
         matched = {}
         if known:
@@ -281,6 +290,17 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each ``html`` of a ``host`` once. Only pages whose hash occurs again are compared."""
+    page = F.xxhash64("host", "html")
+    # Written first, so that Spark knows how few they are and need not move the pages.
+    path = new_output_path(pages.sparkSession, "repeated-pages")
+    pages.groupBy(page.alias("again")).count().where("count > 1").select("again").write.parquet(path)
+    again = pages.sparkSession.read.parquet(path)
+    repeated = pages.join(again, page == F.col("again"), "left_semi").distinct()
+    return pages.join(again, page == F.col("again"), "left_anti").union(repeated)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """Per page: ``page_id``, ``url``, the main ``text`` (empty if none) and ``n_chars``, its code points.
 
@@ -290,7 +310,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     host = F.lower(F.nullif(F.regexp_extract("url", r"^[^/]*://([^/?#]+)", 1), F.lit("")))
     known = pages.select(host.alias("host"), "html").where("host IS NOT NULL AND html IS NOT NULL")
-    wrappers = known.mapInArrow(_induce, _WRAPPERS).repartition("host").sortWithinPartitions("host").mapInArrow(_merge, _WRAPPERS)
+    wrappers = _distinct_pages(known).mapInArrow(_induce, _WRAPPERS).repartition("host").sortWithinPartitions("host").mapInArrow(_merge, _WRAPPERS)
     # From its files Spark knows the size of the wrappers, and sends them to all tasks only if they are small.
     path = new_output_path(spark, "page-wrappers")
     wrappers.write.parquet(path)

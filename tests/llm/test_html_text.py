@@ -36,6 +36,17 @@ def test_copies_single_pages_and_odd_rows(spark):
     assert extract(spark, rows[:0] or [(1, None, None)]) == {1: ""}
 
 
+def test_text_shared_by_few_pages_is_content(spark):
+    table = "<div class='story'><p>Story {i}</p><table><tr><td>Same table</table></div>"
+    # Pages 0 to 2 are versions of one article; page 20 is there many times.
+    rows = [(i, f"http://a.net/{i}", made_up_page(i, table) if i < 3 else made_up_page(i)) for i in range(20)]
+    rows += [(i, "http://a.net/20", made_up_page(20, table.replace("Same", "Other"))) for i in range(20, 60)]
+    got = extract(spark, rows)
+    assert {got[i] for i in range(3)} == {f"Story {i} Same table" for i in range(3)}
+    assert {got[i] for i in range(20, 60)} == {"Story 20 Other table"}
+    assert got[9] == "Title 9 Text & more words 9 here. End 9"
+
+
 def test_merging_is_the_same_in_any_grouping():
     a, b, c = (html_text.wrapper_of(html_text.parse(made_up_page(i))) for i in range(3))
     merge = html_text.merge_wrappers
