@@ -52,6 +52,8 @@ _MAX_DEPTH = 100
 _MAX_ALIKE = 6
 # Constant elements of fewer of a host's pages may be shared by versions of one article.
 TEMPLATE_SHARE = 0.3
+# Counts of pages may be too low by this share of them, so that rare elements can be forgotten.
+_COUNT_ERROR = 0.01
 
 
 class Element:
@@ -141,7 +143,8 @@ def parse(page: str) -> Element:
     return root
 
 
-# A wrapper is [name, chrome, pages, text hash or -1 if it varies, children].
+# A wrapper is [name, chrome, pages, text hash or -1 if it varies, children, missed, forgotten]: in
+# how many pages at most it was forgotten before it was noted again, and any child was since.
 def wrapper_of(element: Element) -> list:
     """The wrapper of a single page."""
     children = []
@@ -150,12 +153,12 @@ def wrapper_of(element: Element) -> list:
         for repetition in slot[1:]:
             child = merge_wrappers(child, wrapper_of(repetition))
         children.append(_on_one_page(child) if len(slot) > 1 else child)
-    return [element.name, element.chrome, 1, element.text_hash(), children]
+    return [element.name, element.chrome, 1, element.text_hash(), children, 0, 0]
 
 
 def _on_one_page(wrapper: list) -> list:
     """The wrapper of repetitions, each element counted once."""
-    return [*wrapper[:2], 1, wrapper[3], [_on_one_page(c) for c in wrapper[4]]]
+    return [*wrapper[:2], 1, wrapper[3], [_on_one_page(c) for c in wrapper[4]], 0, 0]
 
 
 def _align(first: list, second: list, name, children) -> tuple[int, list[tuple[int, int]]]:
@@ -184,18 +187,22 @@ _OF_PAGE = (lambda slot: slot[0].name, lambda slot: slot[0].slots())
 
 
 def merge_wrappers(a: list, b: list) -> list:
-    """One wrapper for the pages of both. Elements of which only one side knows stay."""
+    """One wrapper for the pages of both. Elements of which only one side knows stay.
+
+    Rare ones are forgotten by lossy counting: only while all pages they can have been in are
+    within the error of counts. So no order of pages loses an element that many of them have.
+    """
     _, pairs = _align(a[4], b[4], *_OF_WRAPPER)
     children, i, k = [], 0, 0
     for x, y in [*pairs, (len(a[4]), len(b[4]))]:
-        children += a[4][i:x] + b[4][k:y]
+        children += [[*c[:5], c[5] + b[6], c[6]] for c in a[4][i:x]] + [[*c[:5], c[5] + a[6], c[6]] for c in b[4][k:y]]
         if x < len(a[4]):
             children.append(merge_wrappers(a[4][x], b[4][y]))
         i, k = x + 1, y + 1
     pages = a[2] + b[2]
-    # What hardly any page has can't be part of the template.
-    children = [c for c in children if 100 * c[2] >= pages]
-    return [a[0], a[1], pages, a[3] if a[3] == b[3] else -1, children]
+    rare = [c[2] + c[5] for c in children if c[2] + c[5] <= _COUNT_ERROR * pages]
+    children = [c for c in children if c[2] + c[5] > _COUNT_ERROR * pages]
+    return [a[0], a[1], pages, a[3] if a[3] == b[3] else -1, children, a[5] + b[5], max([a[6] + b[6], *rare])]
 
 
 def _varies(wrapper: list) -> bool:

@@ -53,6 +53,24 @@ def test_merging_is_the_same_in_any_grouping():
     assert merge(merge(a, b), c) == merge(a, merge(b, c))
 
 
+def test_layouts_that_come_late_are_learned():
+    late = "<section class='story'><p>Story {i}</p></section><table class='hours'><tr><td>Open all day</table>"
+    pages = [made_up_page(i) for i in range(300)] + [made_up_page(i, late) for i in range(300, 600)]
+    wrapper = html_text.wrapper_of(html_text.parse(pages[0]))
+    for page in pages[1:]:
+        wrapper = html_text.merge_wrappers(wrapper, html_text.wrapper_of(html_text.parse(page)))
+    assert html_text.main_text(pages[599], wrapper) == "Story 599"
+    assert html_text.main_text(pages[0], wrapper) == "Title 0 Text & more words 0 here. End 0"
+
+
+def test_rare_elements_are_forgotten():
+    wrapper = html_text.wrapper_of(html_text.parse("<p>x</p>"))
+    for i in range(3000):
+        name = "".join(chr(97 + int(d)) for d in str(i))
+        wrapper = html_text.merge_wrappers(wrapper, html_text.wrapper_of(html_text.parse(f"<div class='{name}'>{i}</div>")))
+    assert len(wrapper[4]) <= 200
+
+
 def test_articles_of_the_tables_are_whole(spark, tables):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{tables}/pages.parquet").collect()}
     for r in html_text.page_texts(spark, tables).collect():
