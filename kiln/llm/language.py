@@ -33,7 +33,7 @@ FAMILIES = {
     "semitic": ["am", "ar", "he", "mt"],
 }
 UNDETERMINED = "und"
-# About so many labelled documents of each language teach the machines.
+# About so many different labelled texts of each language teach the machines.
 TEACHERS = 300
 FEATURES = 4096
 
@@ -118,15 +118,15 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(documents: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``TEACHERS`` documents of each language.
 
-    Rows without a language or a letter teach nothing.
+    Copies of a text teach once; rows without a language or a letter teach nothing.
     """
-    labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     part = F.lit(0.0)
     for lang, n in counts.items():
         part = F.when(F.col("lang") == lang, min(1.0, TEACHERS / n)).otherwise(part)
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part * 1_000_000)
-    rows = sorted(map(tuple, chosen.select("lang", "text").mapInArrow(_vectors, "lang STRING, vector BINARY").collect()))
+    rows = sorted(map(tuple, chosen.select("lang", "text").distinct().mapInArrow(_vectors, "lang STRING, vector BINARY").collect()))
     return LanguageModel(np.array([np.frombuffer(r[1], np.float32) for r in rows]).reshape(-1, FEATURES), [r[0] for r in rows])
 
 

@@ -27,6 +27,20 @@ def test_tells_families_and_languages_apart(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_copies_of_a_text_teach_once(spark):
+    rng = random.Random(3)
+    often = {lang: made_up_text(lang, rng) for lang in ("en", "fr")}
+    rows = [(often[lang], lang) for lang in often for _ in range(20_000)] + [(made_up_text(lang, rng), lang) for lang in often for _ in range(200)]
+    rows += [(str(i), "en") for i in range(20_000)]
+    taught = []
+    learn, language.LanguageModel = language.LanguageModel, lambda vectors, languages: taught.extend(languages)
+    try:
+        language.fit_languages(spark.createDataFrame(rows, "text STRING, lang STRING"))
+    finally:
+        language.LanguageModel = learn
+    assert (taught.count("en"), taught.count("fr")) == (201, 201)
+
+
 def test_nothing_learned_predicts_nothing(spark):
     empty = spark.createDataFrame([], "doc_id BIGINT, text STRING, lang STRING")
     model = language.fit_languages(empty)
