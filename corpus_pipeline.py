@@ -17,9 +17,14 @@ from kiln.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is in a language; null texts and texts without letters go."""
-    judged = language.with_language(docs, language.fit_languages(docs.select("text", "lang")))
-    return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Documents whose text is in a language of the labelled ones; null texts and texts without letters go.
+
+    Without labels there is nothing to judge by, and all texts with letters stay.
+    """
+    model = language.fit_languages(docs.select("text", "lang"))
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.with_language(docs, model).where(F.col("score") >= language.ACCEPTED).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,7 +35,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def _without_repeated_rows(docs: DataFrame) -> DataFrame:
     """One row of each ``doc_id`` and ``text``. Only rows that share an id are grouped by their texts."""
-    shared = docs.groupBy(F.col("doc_id").alias("shared")).count().where("count > 1").select("shared")
+    # Written first, so that Spark knows how few they are and need not move the texts.
+    path = new_output_path(docs.sparkSession, "shared-ids")
+    docs.groupBy(F.col("doc_id").alias("shared")).count().where("count > 1").select("shared").write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
     same = F.col("doc_id").eqNullSafe(F.col("shared"))
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     one_each = docs.join(shared, same, "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("others"))

@@ -35,6 +35,7 @@ FAMILIES = {
 UNDETERMINED = "und"
 # About so many different labelled texts of each language teach the machines.
 TEACHERS = 300
+ACCEPTED = 0.5
 FEATURES = 4096
 
 # ASCII letters in lower case and the bytes of all other characters; the rest is white space.
@@ -90,7 +91,10 @@ class LanguageModel:
         self.machines = np.array(machines, np.float32).reshape(len(machines), FEATURES + 1)
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
-        """The language and how sure it is, 0 to 1: the least sure of the decisions that led to it."""
+        """The language and how sure it is, 0 to 1: the least sure of the decisions that led to it.
+
+        Below ``ACCEPTED`` if no family's machine takes the text for its own.
+        """
         if not self.names or not has_letter(text):
             return UNDETERMINED, 0.0
         margins = self.machines[:, :-1] @ features(text) + self.machines[:, -1]
@@ -106,7 +110,7 @@ class LanguageModel:
                 won[a if p >= 0.5 else b] += 1
                 least[a], least[b] = min(least[a], float(p)), min(least[b], 1 - float(p))
         language = max(members, key=lambda x: (won[x], least[x]))
-        return language, min(score, least[language])
+        return language, min(score, max(least[language], ACCEPTED))
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,9 +4,22 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
+def test_languages_decide_what_stays(spark, tmp_path):
+    rng = random.Random(2)
+    parts = {"en": "the ing and wh th", "es": "ción que el ñar ado", "fi": "kää yys llä uo nen", "xx": "qa zu kpo gbe nda", None: "жы щи ёх цуй эк"}
+    text = lambda lang: " ".join("".join(rng.choices(parts[lang].split(), k=rng.randint(1, 3))) for _ in range(60))
+    rows = [(text(lang), lang) for lang in list(parts) * 40] + [("12 34", None), (None, "en")]
+    docs = spark.createDataFrame(rows, "text STRING, lang STRING")
+    assert {r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {"en", "es", "fi", "xx"}
+    assert corpus_pipeline.identify_language(spark, docs, "").count() == 160
+    assert corpus_pipeline.identify_language(spark, docs.select("text", F.lit(None).cast("string").alias("lang")), "").count() == 200
+
+
 def test_each_stage_does_its_part(spark, tmp_path):
     rng = random.Random(8)
     text = lambda n: " ".join("".join(rng.choices(["the", "ing", "and", "wh", "ble"], k=rng.randint(1, 4))) for _ in range(n))
