@@ -1,7 +1,8 @@
 """Licence notices in documents, found by digests of canonical texts.
 
 A document, and each of its lines, is brought into canonical form: lower case, one
-spelling for words with several, no copyright lines, no punctuation, single spaces.
+spelling for words with several, no copyright lines, titles or item numbers, no punctuation,
+single spaces.
 The digest of an entire canonical text is then looked up among those of known licence
 texts and notices in a hash join. All of it is built-in functions.
 """
@@ -13,6 +14,23 @@ from pyspark.sql import functions as F
 
 from kiln.sources.tables import read_table
 
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+    disclaimer in the documentation and/or other materials provided with the distribution.
+    {}
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+    WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+    THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
+
 # Public licence texts and usual notices, by SPDX identifier.
 KNOWN_TEXTS: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
@@ -43,6 +61,18 @@ KNOWN_TEXTS: list[tuple[str, str]] = [
         WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
         USE OR PERFORMANCE OF THIS SOFTWARE.""",
     ),
+    (
+        "ISC",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
+        ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+        DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+        WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+        USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    ),
+    ("BSD-2-Clause", _BSD.format("")),
+    ("BSD-3-Clause", _BSD.format(_NO_ENDORSEMENT)),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -55,6 +85,27 @@ KNOWN_TEXTS: list[tuple[str, str]] = [
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
 
+# Digests of the canonical forms of long licence texts, with and without what follows their terms.
+KNOWN_DIGESTS: list[tuple[str, str]] = [
+    ("Apache-2.0", "60623484201285259415c5315756f4806e527db189f59ae13a236986b9e39fa7"),
+    ("Apache-2.0", "2798c9749c07b87dc43cd7fd6cd13abbc4afceb975db97cc2d0b82c1e2e96885"),
+    ("Apache-2.0", "3157ee2d6cba143227b16958967d27989e910caa10451bb5b2d74ac0d8e3e6a5"),
+    ("Apache-2.0", "1ce59f8ad4c31b8fae06c4e3362855721d71fe2420db2a8bf948f818ad2ae0f4"),
+    ("GPL-2.0-only", "3db868413b7f9d9329d2903d907656c8768aaa11c88979a3acc519f4c67cafb3"),
+    ("GPL-2.0-only", "40e662482ff1b3b3f2e86fe10ca2ed4fdb64630c4adabf41787b25008b24b9d2"),
+    ("GPL-2.0-only", "79c1bdc208b7422ed5986a6cc6ea5eeadcad42a48f54e52c8ec91f4b922e7771"),
+    ("GPL-3.0-only", "bacd398e8f3c347deb027147272b3bdc0a377cebb3c2befdb782fcba58c8f53c"),
+    ("GPL-3.0-only", "7a86342363762fd7ed914693cc9f4e9f3b4990b4812dfd48bbb30643dd0dfd1c"),
+    ("GPL-3.0-only", "45a9e37a93ddb4099d1b1cd1286fcf9d1603c5da5d019739ddbbcae408ebc22e"),
+    ("LGPL-2.1-only", "88c3cd7e7cec3d4d9777164e0ac4ca7ae959e6108ae730c847f30eabb594f410"),
+    ("LGPL-2.1-only", "e3dbfdd83ad35db0d86d8aefe86a02c74589e20039a5a9cf5f4fb3c040f2c2b3"),
+    ("LGPL-2.1-only", "3ea442fdecc28a619dabda89edf464721174eb0c104cdbdebed1f3f265e51966"),
+    ("LGPL-3.0-only", "2a2d8ea2495136837a4b481ed3f56e2442d452242da604918a16abbf4a26cdb8"),
+    ("MPL-2.0", "11e1a4cde7566581f511ba446d8a225875f60ead1a8d72bec0e5307ae8e17dcd"),
+    ("MPL-2.0", "4e1720ae16a28df862ea299ddc421d4bc992dd569191a6304c0afdeaa036e310"),
+    ("CC0-1.0", "272c08d32e6b6d825dc8ebb4c96115bb6b0592009d2b1d3107af0ef18f2cf2fd"),
+]
+
 # Spellings that licence texts use for one another.
 EQUIVALENT_SPELLINGS = {
     "licenc": "licens",
@@ -65,15 +116,26 @@ EQUIVALENT_SPELLINGS = {
     "creative commons attribution": "cc by",
     "gnu gpl": "gnu general public license",
     "https:": "http:",
+    "and/or": "and",
+    "copyright owner": "copyright holder",
 }
 
 
+# Lines that only name a short licence, marks of list items, and who must not be named in BSD texts.
+_TITLE_WORD = r"(?:the|mit|expat|isc|x11|bsd|0bsd|zero|two|three|[023]|clause|new|modified|revised|simplified)"
+_TITLE = rf"(?m)^[^\w\n]*(?:{_TITLE_WORD}[^\w\n]+)+license(?:[^\w\n]+{_TITLE_WORD})*[^\w\n]*$"
+_ITEM = r"(?m)^[^\w\n]*[0-9]{1,2}[.)][ \t]+"
+_NAMED = r"neither\s+the\s+name\s+of\s+[^.;]{1,200}?\s+nor\s+the\s+names\s+of\s+its"
+
+
 def canonical(text: Column) -> Column:
     """The canonical form of each line of a text; lines stay apart."""
     text = F.lower(text)
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
     text = F.regexp_replace(text, r"(?m)^[^\w\n]*(?:copyright\s+)?(?:\(c\)|©|copyright\s+\d).*$|all rights reserved", "")
+    text = F.regexp_replace(F.regexp_replace(text, _TITLE, ""), _ITEM, "")
+    text = F.regexp_replace(text, _NAMED, "neither the name of the copyright holder nor the names of its")
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
@@ -90,7 +152,9 @@ def license_notices(documents: DataFrame, known_texts: list[tuple[str, str]] = K
     """
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("known")) for name, text in known_texts])
     known = documents.sparkSession.range(0, 1, 1, 1).select(F.inline(rows))
-    known = known.select(_digest(canonical(F.col("known"))).alias("digest"), "license").dropDuplicates(["digest"])
+    known = known.select(_digest(canonical(F.col("known"))).alias("digest"), "license")
+    long = F.array(*[F.struct(F.lit(digest).alias("digest"), F.lit(name).alias("license")) for name, digest in KNOWN_DIGESTS])
+    known = known.union(documents.sparkSession.range(0, 1, 1, 1).select(F.inline(long))).dropDuplicates(["digest"])
     lines = documents.select("doc_id", canonical(F.col("text")).alias("text")).select(
         "doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "text")
     )

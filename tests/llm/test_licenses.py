@@ -23,6 +23,21 @@ def test_finds_variants_of_known_texts(spark):
     assert licenses.license_notices(documents.limit(0)).count() == 0
 
 
+def test_finds_whole_licences_under_any_title(spark):
+    texts = {name: text for name, text in licenses.KNOWN_TEXTS if len(text) > 500}
+    mit, bsd = texts["MIT"].replace("MIT License\n", ""), texts["BSD-3-Clause"]
+    rows = [
+        ("MIT", mit), ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n{mit}"), ("ISC", f"ISC License\n{texts['ISC']}"),
+        ("BSD-2-Clause", f"BSD 2-Clause License\n{texts['BSD-2-Clause'].replace('1. ', '* ').replace('2. ', '* ')}"),
+        ("BSD-3-Clause", f'The 3-Clause BSD License\n{bsd.replace("the copyright holder nor", "Some Company nor")}'),
+        (None, f"{mit} And more."), (None, "The MIT License (MIT)"),
+    ]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id BIGINT, text STRING")
+    got = {r.doc_id: r.whole_text for r in licenses.license_notices(documents).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(rows)}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= {name for name, _ in licenses.KNOWN_DIGESTS}
+
+
 def test_runs_without_python(spark, tables):
     plan = licenses.document_licenses(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
