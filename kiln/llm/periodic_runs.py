@@ -176,7 +176,10 @@ def without_periodic_runs(documents: DataFrame) -> DataFrame:
     tiled.write.option("compression", "zstd").parquet(path)
     tiled = spark.read.schema(_TILED).parquet(path)
     found = F.size("pieces") > 0
-    runs = _stitched(tiled.where(found).select("content", F.inline("pieces")))
+    # Written first: Spark can split a text with very many copies only in a join of plain tables.
+    path = new_output_path(spark, "periodic-runs")
+    _stitched(tiled.where(found).select("content", F.inline("pieces"))).write.parquet(path)
+    runs = spark.read.schema(f"content BINARY, runs {_RUNS}").parquet(path)
     repeated = (
         tiled.where(found).join(runs, "content", "left")
         .select("doc_id", "n_words", "text", F.coalesce("runs", F.array().cast(_RUNS)).alias("runs"))
