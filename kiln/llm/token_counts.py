@@ -122,7 +122,11 @@ def with_token_counts(documents: DataFrame, tokenizer: str, cache: str) -> DataF
         .withColumn("tokenizer", F.lit(name))
         .write.mode("append").partitionBy("tokenizer").parquet(cache)
     )
-    return keyed.join(stored(), "digest").select("doc_id", "n_bytes", "n_tokens")
+    # Written first: Spark can split a text with very many copies only in a join of plain tables.
+    path = new_output_path(spark, "text-counts")
+    stored().write.parquet(path)
+    counts = spark.read.schema("digest BINARY, n_tokens BIGINT").parquet(path)
+    return keyed.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_token_counts(
