@@ -6,13 +6,14 @@ totals (one row per account and day) supplies each chunk's starting offset. A
 single account holding a large share of all entries is therefore spread over
 as many tasks as it has active days.
 
-``replay`` is a fold in general: interest depends on the balance before it, and
-a rejected withdrawal changes every later decision. But up to an account's first
-interest or first withdrawal over its limit, nothing is rejected for want of
-money, so the balance is a running total and splits by day like any other. Only
-what follows is sorted by account and streamed through a small fold in Arrow
-batches, which starts from the balance carried up to there. Its state is a
-handful of integers per partition, however long an account's history is.
+``replay`` is a fold: interest depends on the balance before it, and a rejected
+withdrawal changes every later decision. But most of an account's history needs no
+decision. It is cut into segments at each interest and after a bounded number of
+entries, and each segment is summed up by its net change and its lowest point. An
+account's segments are then walked in order: one whose lowest point stays within the
+limit is accepted as a whole, and only the others are replayed entry by entry. Summing
+up and working out each entry's balance are spread over all tasks, however many entries
+one account has.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Entry kinds recognised by the replay, matched exactly.
 OPEN, DEPOSIT, WITHDRAW, INTEREST = "open", "deposit", "withdraw", "interest"
 
+# About so many entries of an account are summed up by one task, and so many by one segment at most.
+CHUNK_ENTRIES = 20_000
+SEGMENT_ENTRIES = 2_000
+
 # Reasons written next to rejected entries.
 REASON_UNKNOWN_KIND = "unknown_kind"
 REASON_MISSING_AMOUNT = "missing_amount"
@@ -95,40 +100,50 @@ def _round_half_up_div(x: int, d: int) -> int:
     return q if x >= 0 else -q
 
 
-_REPLAYED = ["entry_id", "account_id", "ts", "kind", "reason", "change_cents", "balance_cents"]
-_REPLAY_SCHEMA = (
-    "entry_id BIGINT, account_id BIGINT, ts TIMESTAMP_NTZ, kind STRING, "
-    "reason STRING, change_cents BIGINT, balance_cents BIGINT"
-)
+_WALKED = "ARRAY<STRUCT<start: BIGINT, interest: BIGINT, balances: ARRAY<BIGINT>>>"
 
 
-def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk (account, ts, entry_id) rows in order; state carries across batches.
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk each account's segments in order and say from which balance each one starts.
 
-    An account starts from ``carried_cents``. Entries with a reason are rejected already.
+    Rows are (account_id, chunk, net, low, rate_micro, limit_cents, changes). One row comes out for each chunk,
+    with its segments. ``balances`` after each entry are there only for segments that reject some.
     """
-    account, balance = None, 0
-    for pdf in batches:
-        reasons, changes, balances = pdf["reason"].astype(object).tolist(), [], []
-        rows = zip(
-            *(pdf[c].tolist() for c in ("account_id", "carried_cents", "change_cents", "rate_micro", "limit_cents")),
-            pdf["reason"].notna().tolist(),
-            (pdf["kind"] == INTEREST).tolist(),
-            strict=True,
+    key, balance, segments = None, 0, []
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("interest", pa.int64()), ("balances", pa.list_(pa.int64()))]))
+
+    def out(done: list) -> pa.RecordBatch:
+        columns = zip(*done, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), kind), strict=True)], ["account_id", "chunk", "segments"]
         )
-        for i, (of, carried, change, rate, limit, rejected, interest) in enumerate(rows):
-            if of != account:
-                account, balance = of, carried
-            if interest and not rejected:
-                change = _round_half_up_div(balance * rate, 1_000_000)
-            elif change < 0 and balance + change < -limit:
-                reasons[i], change = REASON_OVER_LIMIT, 0
-            balance += change
-            changes.append(change)
-            balances.append(balance)
-        yield pdf.assign(
-            reason=pd.Series(reasons, index=pdf.index, dtype="object"), change_cents=changes, balance_cents=balances
-        )[_REPLAYED]
+
+    for batch in batches:
+        done = []
+        changes = batch.column(6)
+        for i, (account, chunk, net, low, rate, limit) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(6)), strict=True)):
+            if (account, chunk) != key:
+                if key:
+                    done.append((*key, segments))
+                balance = balance if key and account == key[0] else 0
+                key, segments = (account, chunk), []
+            interest = 0 if rate is None else _round_half_up_div(balance * rate, 1_000_000)
+            balance += interest
+            balances = None
+            start = balance
+            if low is None or balance + low >= -limit:
+                balance += net
+            else:
+                balances = []
+                for change in changes[i].values.field(1).to_pylist():
+                    if change >= 0 or balance + change >= -limit:
+                        balance += change
+                    balances.append(balance)
+            segments.append((start, interest, balances))
+        if done:
+            yield out(done)
+    if key:
+        yield out([(*key, segments)])
 
 
 def _with_changes(entries: DataFrame) -> DataFrame:
@@ -147,6 +162,59 @@ def _with_changes(entries: DataFrame) -> DataFrame:
     return entries.withColumn("reason", reason).withColumn("change_cents", change.cast("bigint"))
 
 
+def _segmented(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The distinct entries with their ``chunk`` of the account's history and their ``segment`` of it (from 1).
+
+    ``number`` is an entry's place in its segment, ``so_far`` the sum of the changes up to it there.
+    """
+    spark = ledger.sparkSession
+    limit = F.when(F.col("kind") == "savings", 0).otherwise(F.coalesce((F.col("overdraft_limit") * 100).cast("bigint"), F.lit(0)))
+    day = F.date_diff(F.to_date("ts"), F.lit("1970-01-01"))
+    ledger = ledger.where("account_id IS NOT NULL AND ts IS NOT NULL")
+    # How many days of an account make a chunk. Written first, as Spark can split a busy account only in a join of plain tables.
+    sizes = ledger.groupBy("account_id").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count("*").alias("n"))
+    sizes = sizes.join(accounts.select("account_id", limit.cast("bigint").alias("limit_cents")), "account_id", "left").select(
+        "account_id", "first_day", F.coalesce("limit_cents", F.lit(0)).cast("bigint").alias("limit_cents"),
+        F.ceil((F.col("last_day") - F.col("first_day") + 1) * CHUNK_ENTRIES / F.col("n")).alias("days"),
+    )
+    path = new_output_path(spark, "ledger-accounts")
+    sizes.write.parquet(path)
+    sizes = spark.read.schema(sizes.schema).parquet(path)
+
+    # Exact integers (cents, millionths), so that no step sees a float.
+    entries = ledger.join(sizes, "account_id").select(
+        "entry_id", "account_id", "ts", "kind",
+        (F.col("amount") * 100).cast("bigint").alias("amount_cents"), (F.col("rate") * 1_000_000).cast("bigint").alias("rate_micro"),
+        "limit_cents", F.floor((day - F.col("first_day")) / F.col("days")).alias("chunk"),
+    )
+    entries = _with_changes(entries.repartition("account_id", "chunk").dropDuplicates())
+    up_to_here = Window.orderBy("ts", "entry_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_chunk, in_segment = (up_to_here.partitionBy("account_id", "chunk", *more) for more in ([], ["segment"]))
+    starts = F.col("pays_interest") | (F.col("number") % SEGMENT_ENTRIES == 1)
+    return (
+        entries.withColumn("pays_interest", (F.col("kind").eqNullSafe(INTEREST)) & F.col("reason").isNull())
+        .withColumn("number", F.count("*").over(in_chunk))
+        .withColumn("segment", F.count_if(starts).over(in_chunk).cast("int"))
+        .withColumn("number", F.count("*").over(in_segment).cast("int"))
+        .withColumn("so_far", F.sum("change_cents").over(in_segment))
+    )
+
+
+def _walked(entries: DataFrame) -> DataFrame:
+    """``segments`` of each ``account_id`` and ``chunk``, with the balance that each one starts from."""
+    summed = entries.groupBy("account_id", "chunk", "segment").agg(
+        F.sum("change_cents").alias("net"),
+        F.min(F.when(F.col("change_cents") < 0, F.col("so_far"))).alias("low"),
+        F.max(F.when(F.col("pays_interest"), F.col("rate_micro"))).alias("rate_micro"),
+        F.max("limit_cents").alias("limit_cents"),
+        F.sort_array(F.collect_list(F.struct("number", "change_cents"))).alias("changes"),
+    )
+    return (
+        summed.repartition("account_id").sortWithinPartitions("account_id", "chunk", "segment").drop("segment")
+        .mapInArrow(_walk, f"account_id BIGINT, chunk BIGINT, segments {_WALKED}")
+    )
+
+
 def replay(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Replay every distinct ledger entry per account in (ts, entry_id) order.
 
@@ -154,73 +222,28 @@ def replay(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     amount is accepted when ``amount <= balance + limit`` (the account's
     overdraft limit; 0 for savings, missing accounts or a null limit);
     ``interest`` adds ``balance * rate`` rounded half up to cents; everything
-    else is rejected and leaves the balance unchanged. Entries need an account
-    and a ``ts``.
+    else is rejected and leaves the balance unchanged. Entries without an account
+    or a ``ts`` are left out.
 
     Returns one row per distinct entry: ``entry_id, account_id, ts, kind,
     accepted, reason, change, balance`` with ``change`` and ``balance`` the
     exact ``DECIMAL(38,2)`` change the entry made and the balance after it.
-
-    The running totals are written once, to the shared checkpoint folder, and read
-    again by each of the steps that need them.
     """
-    spark = ledger.sparkSession
-    limits = accounts.select(
-        "account_id",
-        F.when(F.col("kind") == "savings", F.lit(0))
-        .otherwise(F.coalesce((F.col("overdraft_limit") * 100).cast("bigint"), F.lit(0)))
-        .cast("bigint")
-        .alias("limit_cents"),
-    )
-    # Exact integers (cents, millionths), so that the fold never sees a float.
-    entries = ledger.select(
-        "entry_id",
-        "account_id",
-        "ts",
-        "kind",
-        (F.col("amount") * 100).cast("bigint").alias("amount_cents"),
-        (F.col("rate") * 1_000_000).cast("bigint").alias("rate_micro"),
-        F.to_date("ts").alias("day"),
-    )
-    entries = (
-        entries.join(limits, "account_id", "left")
-        .withColumn("limit_cents", F.coalesce("limit_cents", F.lit(0).cast("bigint")))
-        .repartition("account_id", "day")
-        .dropDuplicates()
-    )
-    totals = running_total(
-        _with_changes(entries).drop("amount_cents"),
-        ["account_id"], ["ts", "entry_id"], F.col("change_cents"), "ts", name="balance_cents", day_column="day",
-    )
-    path = new_output_path(spark, "ledger-totals")
-    totals.write.parquet(path)
-    totals = spark.read.schema(totals.schema).parquet(path)
-
-    place = F.struct("ts", "entry_id")
-    interest = (F.col("kind") == INTEREST) & F.col("reason").isNull()
-    over_limit = (F.col("change_cents") < 0) & (F.col("balance_cents") < -F.col("limit_cents"))
-    turns = (
-        totals.filter(interest | over_limit)
-        .groupBy("account_id")
-        .agg(
-            F.min(place).alias("turn"),
-            F.min_by(F.col("balance_cents") - F.col("change_cents"), place).alias("carried_cents"),
-        )
-    )
-    located = totals.join(turns, "account_id", "left")
-    before = located.filter(F.col("turn").isNull() | (place < F.col("turn"))).select(*_REPLAYED)
-    after = (
-        located.filter(place >= F.col("turn"))
-        .withColumn("rate_micro", F.coalesce("rate_micro", F.lit(0).cast("bigint")))
-        .drop("turn", "balance_cents")
-        .repartition("account_id")
-        .sortWithinPartitions("account_id", "ts", "entry_id")
-        .mapInPandas(_fold_partitions, _REPLAY_SCHEMA)
+    entries = _segmented(ledger, accounts)
+    place = F.col("number") - 1
+    replayed = (
+        entries.join(_walked(entries), ["account_id", "chunk"])
+        .withColumn("in", F.get("segments", F.col("segment") - 1))
+        .withColumn("after", F.coalesce(F.get("in.balances", place), F.col("in.start") + F.col("so_far")))
+        .withColumn("refused", (F.col("change_cents") < 0) & (F.col("after") == F.coalesce(F.get("in.balances", place - 1), F.col("in.start"))))
     )
-    money = lambda cents: (F.col(cents).cast("decimal(38,0)") / 100).cast("decimal(38,2)")
-    return before.union(after).select(
+    # In a segment accepted as a whole no withdrawal is refused, even if the balance comes back to its start.
+    refused = F.col("refused") & F.col("in.balances").isNotNull()
+    change = F.when(F.col("pays_interest"), F.col("in.interest")).when(refused, 0).otherwise(F.col("change_cents"))
+    money = lambda cents: (cents.cast("decimal(38,0)") / 100).cast("decimal(38,2)")
+    return replayed.withColumn("reason", F.when(refused, REASON_OVER_LIMIT).otherwise(F.col("reason"))).select(
         "entry_id", "account_id", "ts", "kind", F.col("reason").isNull().alias("accepted"), "reason",
-        money("change_cents").alias("change"), money("balance_cents").alias("balance"),
+        money(change).alias("change"), money(F.col("after")).alias("balance"),
     )
 
 

@@ -94,7 +94,7 @@ def test_replay_matches_brute_force_on_random_ledgers(spark):
     assert replay(spark, entries, acc) == _brute_replay(entries, limits)
 
 
-def test_replay_carries_running_totals_into_the_sequential_part(spark):
+def test_replay_carries_balances_over_long_histories(spark):
     rnd = random.Random(5)
     # Long plain histories over many days; interest and refused withdrawals come late, or never (account 3).
     entries = [(i, i % 3 + 1, ts(60 * i), "withdraw" if i % 4 == 0 else "deposit", D(rnd.randint(1, 900)), None)
@@ -108,6 +108,24 @@ def test_replay_carries_running_totals_into_the_sequential_part(spark):
     assert replay(spark, entries, []) == _brute_replay(entries, {})
 
 
+def test_replay_walks_only_segments_that_reject(spark, monkeypatch):
+    """A busy account with monthly interest: few segments are replayed entry by entry, and all chunks count."""
+    monkeypatch.setattr(ledger, "CHUNK_ENTRIES", 300)
+    monkeypatch.setattr(ledger, "SEGMENT_ENTRIES", 50)
+    rnd = random.Random(9)
+    entries = [(i, 1, ts(300 * i), "withdraw" if i % 2 else "deposit", D(rnd.randint(100, 200)) + i % 2 * -5, None)
+               for i in range(1, 3000)]
+    entries += [(5000 + m, 1, ts(43200 * m), "interest", None, D("0.001000")) for m in range(1, 20)]
+    entries += [(6000 + k, 1, ts(300 * 700 * k), "withdraw", D("100000000"), None) for k in range(1, 4)]
+    entries += [(7000 + i, 2, ts(i), "deposit", D(1), None) for i in range(20)]
+    assert replay(spark, entries, [(1, 1, "checking", D("5000"), ts(0))]) == _brute_replay(entries, {1: D("5000")})
+    led, acc = spark.createDataFrame(entries, LEDGER_SCHEMA), spark.createDataFrame([(1, 1, "checking", D("5000"), ts(0))], ACCOUNT_SCHEMA)
+    chunks = ledger._walked(ledger._segmented(led, acc)).where("account_id = 1").collect()
+    segments = [s for c in chunks for s in c.segments]
+    assert len(chunks) >= 9 and len(segments) >= 60
+    assert sum(s.balances is not None for s in segments) == 3
+
+
 def test_replay_of_an_empty_ledger_is_empty(spark):
     assert replay(spark, [], []) == {}
 
