@@ -35,15 +35,19 @@ def test_csv_round_trip_keeps_blanks_nulls_and_repeats(spark, tmp_path):
     assert types["signup_ts"].startswith("timestamp") and types["customer_name"] == "string"
 
 
-def test_line_slice_reads_each_file_once(spark, tmp_path):
+def test_text_files_are_named_by_key_and_hold_exactly_the_text(spark, tmp_path):
     # Invented documents for the test.
-    docs = spark.createDataFrame(
-        [(1, "l0\nl1\n  l2  \r\nl3\n\nl5"), (2, "only\none"), (3, "a\nb\nc\n"), (4, "")], "doc_id bigint, text string"
-    )
-    folder = str(tmp_path / "docs")
-    files.write_text_files(docs, "doc_id", "text", folder)
-    got = sorted(tuple(r) for r in files.line_slice(spark, folder, 2, 5).collect())
-    assert got == [(1, 2, "l2"), (1, 3, "l3"), (1, 4, ""), (3, 2, "c"), (3, 3, "")]
+    texts = {1: "l0\nl1\n  l2  \r\nl3\n\nl5", 2: "a\nb\n", 3: "", 4: "\n", 5: "é\u00a0\n\u3000x\u2003"}
+    docs = spark.createDataFrame([*texts.items(), (1, texts[1]), (None, "no name"), (9, None)], "doc_id bigint, text string")
+    folder = tmp_path / "docs"
+    files.write_text_files(docs.repartition(3), "doc_id", "text", str(folder))
+    assert {f.name: f.read_bytes().decode() for f in folder.iterdir() if f.suffix == ".txt"} == {f"{k}.txt": t for k, t in texts.items()}
+    lines = lambda start, end: sorted(tuple(r) for r in files.line_slice(spark, str(folder), start, end).collect())
+    assert lines(2, 5) == [(1, 2, "l2"), (1, 3, "l3"), (1, 4, "")]
+    assert lines(0, 9) == sorted([(1, i, t) for i, t in enumerate(["l0", "l1", "l2", "l3", "", "l5"])]
+                                 + [(2, 0, "a"), (2, 1, "b"), (4, 0, ""), (5, 0, "é"), (5, 1, "x")])
+    with pytest.raises(Exception, match="new folder"):
+        docs.dropna().write.format("named_text").mode("overwrite").save(str(folder))
 
 
 def test_line_slice_reads_plain_files_named_by_key(spark, tmp_path):
