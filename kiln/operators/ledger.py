@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.session import new_output_path
+from kiln.session import stored
 
 # The fold below runs in Python workers; ship this module's code with it so
 # executors need no installed copy of the package.
@@ -167,7 +167,6 @@ def _segmented(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
     ``number`` is an entry's place in its segment, ``so_far`` the sum of the changes up to it there.
     """
-    spark = ledger.sparkSession
     limit = F.when(F.col("kind") == "savings", 0).otherwise(F.coalesce((F.col("overdraft_limit") * 100).cast("bigint"), F.lit(0)))
     day = F.date_diff(F.to_date("ts"), F.lit("1970-01-01"))
     ledger = ledger.where("account_id IS NOT NULL AND ts IS NOT NULL")
@@ -177,9 +176,7 @@ def _segmented(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
         "account_id", "first_day", F.coalesce("limit_cents", F.lit(0)).cast("bigint").alias("limit_cents"),
         F.ceil((F.col("last_day") - F.col("first_day") + 1) * CHUNK_ENTRIES / F.col("n")).alias("days"),
     )
-    path = new_output_path(spark, "ledger-accounts")
-    sizes.write.parquet(path)
-    sizes = spark.read.schema(sizes.schema).parquet(path)
+    sizes = stored(sizes, "ledger-accounts")
 
     # Exact integers (cents, millionths), so that no step sees a float.
     entries = ledger.join(sizes, "account_id").select(

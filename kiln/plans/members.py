@@ -11,8 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions import strings
 from kiln.operators import maintenance
 from kiln.session import new_output_path
+from kiln.sources.published import publish, read_published
 from kiln.sources.tables import SCHEMAS, read_table
 
 UPDATE_EMAIL = "update_email"
@@ -238,3 +240,35 @@ def create_typed_table(
 
 
 TYPED_TABLE_SQL = "SELECT member_id AS id, full_name AS nome, age AS idade FROM members"
+
+
+# --- book catalogue ------------------------------------------------------------------------
+
+
+def book_catalogue(books: DataFrame) -> DataFrame:
+    """One record per ISBN, hyphens aside: the earliest copy's title and author, the number
+    of copies, and of different titles (case and surrounding white space aside) among them."""
+    first = F.min_by(F.struct("title", "author"), F.struct("added_ts", "book_id"))
+    merged = books.where("isbn IS NOT NULL").groupBy(F.regexp_replace("isbn", "-", "").alias("isbn")).agg(
+        first.alias("first"), F.count("*").alias("copies"), F.count_distinct(F.lower(strings.strip(F.col("title")))).alias("titles")
+    )
+    return merged.select("isbn", "first.title", "first.author", "copies", "titles")
+
+
+def book_catalogue_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the copies members added into a catalogue, publish it and return it.
+
+    More than one title for an ISBN shows that its copies disagree."""
+    out = output_dir or new_output_path(spark, "book_catalogue")
+    publish(book_catalogue(read_table(spark, tables_dir, "books")), out)
+    return read_published(spark, out)
+
+
+BOOK_CATALOGUE_SQL = r"""
+WITH b AS (SELECT *, replace(isbn, '-', '') AS code,
+                  lower(regexp_replace(regexp_replace(title, '^[\t\n\x0B\f\r\x{85}\pZ]+', ''), '[\t\n\x0B\f\r\x{85}\pZ]+$', '')) AS plain
+           FROM books WHERE isbn IS NOT NULL),
+f AS (SELECT code, title, author FROM b QUALIFY row_number() OVER (PARTITION BY code ORDER BY added_ts, book_id) = 1)
+SELECT f.code AS isbn, f.title, f.author, COUNT(*) AS copies, COUNT(DISTINCT b.plain) AS titles
+FROM b JOIN f ON b.code = f.code GROUP BY f.code, f.title, f.author
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -43,3 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the shared checkpoint root for ``label``."""
     return f"{checkpoint_root(spark)}/kiln-out/{label}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder and read again.
+
+    Later steps then start from files instead of computing it again, and Spark can
+    split a busy key when it joins them, which it can't do right after an aggregate.
+    """
+    path = new_output_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from kiln.plans import jobs, ledger, lists, members, modeling, retail, text
+from kiln.plans import jobs, ledger, lists, members, modeling, orders, retail, text
 from oracle import assert_same_rows
 
 CASES = [
@@ -88,6 +88,10 @@ CASES = [
     (modeling.confusion_matrix, modeling.CONFUSION_MATRIX_SQL),
     (modeling.numeric_features, modeling.NUMERIC_FEATURES_SQL),
     (jobs.csv_sink, "SELECT * FROM purchases"),
+    (orders.order_facts_job, orders.ORDER_FACTS_SQL),
+    (orders.plan_follow_up_job, orders.PLAN_FOLLOW_UP_SQL),
+    (orders.planned_together_pairs, orders.PLANNED_PAIRS_SQL),
+    (members.book_catalogue_job, members.BOOK_CATALOGUE_SQL),
 ]
 
 
@@ -121,6 +125,9 @@ ODD_CASES = [
     (ledger.rejected_ledger_entries, ledger.REJECTED_ENTRIES_SQL),
     (modeling.binary_metrics, modeling.BINARY_METRICS_SQL),
     (modeling.one_hot, modeling.ONE_HOT_SQL),
+    (orders.plan_follow_up_job, orders.PLAN_FOLLOW_UP_SQL),
+    (orders.planned_together_pairs, orders.PLANNED_PAIRS_SQL),
+    (members.book_catalogue_job, members.BOOK_CATALOGUE_SQL),
 ]
 
 
