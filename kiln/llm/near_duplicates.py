@@ -15,6 +15,8 @@ documents form a group.
    on full sets, in blocks of bounded size: first each block with itself and a few sets
    from the whole family, which joins nearly all that belongs together; then what is
    still apart from the family's main part with every block. Pairs are never rows.
+   Sets of similarity 0.75 share one of the rarest quarter of their shingles, plus one.
+   Sets that are not connected that way need no comparison, however much else they share.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ BAND_SIZE = 4
 # Shingles that a task compares at once, and sets of a family that every block gets.
 BLOCK_SHINGLES = 500_000
 HUBS = 32
+# Bits that tell which texts are compared. Beyond some hundred million compared texts more are moved than need be.
+FILTER_BITS = 1 << 27
 
 _COORDINATES = BANDS * BAND_SIZE
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -95,12 +99,51 @@ def _root(parent: np.ndarray, i: int) -> int:
     return i
 
 
+def _lots(where: np.ndarray, sizes: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """A number for each set, the same for all sets that share rare shingles, directly or over others.
+
+    ``where`` has the shingles of all sets, one set after the other, ``df`` how many sets have each shingle.
+    """
+    rarity = np.empty(len(df), np.int64)
+    rarity[np.argsort(df, kind="stable")] = np.arange(len(df))
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((rarity[where], owners))
+    rare = order[np.arange(len(where)) - np.repeat(np.cumsum(sizes) - sizes, sizes) <= np.repeat(sizes * (100 - PERCENT) // 100, sizes)]
+    rare = rare[df[where[rare]] > 1]
+    owners, items = owners[rare], where[rare]
+    lot = np.arange(len(sizes))
+    while True:
+        least = np.full(len(df), len(sizes))
+        np.minimum.at(least, items, lot[owners])
+        lower = lot.copy()
+        np.minimum.at(lower, owners, least[items])
+        lower = lower[lower]
+        if (lower == lot).all():
+            return lot
+        lot = lower
+
+
 def link_sets(sets: list[np.ndarray], asks: np.ndarray, component: np.ndarray) -> np.ndarray:
-    """Components of the sets after linking those similar enough, as an index of one member each.
+    """Groups of sets after linking those similar enough, as an index of one member each.
 
     ``component`` has numbers of what is known to be linked. Sets that ask are compared
-    with all others; pairs of sets that don't ask are left to other calls. A set is
-    skipped once all sets not compared with everything yet are linked with each other.
+    with all others that may be similar; pairs of sets that don't ask are left to other calls.
+    """
+    sizes = np.array([len(s) for s in sets])
+    where, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    lots = _lots(where, sizes, df)
+    result = np.arange(len(sets))
+    order = np.argsort(lots, kind="stable")
+    for lot in np.split(order, np.flatnonzero(np.diff(lots[order])) + 1):
+        if len(lot) > 1 and asks[lot].any():
+            result[lot] = lot[_link_lot([sets[i] for i in lot], asks[lot], component[lot])]
+    return result
+
+
+def _link_lot(sets: list[np.ndarray], asks: np.ndarray, component: np.ndarray) -> np.ndarray:
+    """The groups of some sets, each asking one compared with all others.
+
+    A set is skipped once all sets not compared with everything yet are linked with each other.
     """
     sizes = np.array([len(s) for s in sets])
     ends = np.cumsum(sizes)
@@ -153,9 +196,20 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compared(members: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links found between ``members`` (task, doc, asks, component) of the same task."""
+    """Links found between ``members`` (task, doc, asks, component) of the same task.
+
+    A bitmap of the hashed ids keeps most texts that aren't compared from being shuffled.
+    """
+    hashed = F.xxhash64("doc")
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_BITS // 64)).alias("word"), F.pmod(hashed, F.lit(64)).cast("int").alias("bit")
+    # A row for each 64 bits at most, so that the broadcast has a bound.
+    marks = members.select(word, bit).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    compared = (
+        documents.select(F.col("doc_id").alias("doc"), "text").select("doc", "text", word, bit)
+        .join(F.broadcast(marks), "word").where(F.getbit("bits", F.col("bit")) == 1)
+    )
     return (
-        members.join(documents.select(F.col("doc_id").alias("doc"), "text"), "doc")
+        members.join(compared.select("doc", "text"), "doc")
         .select("task", "doc", "text", "asks", "component")
         .repartition("task")
         .sortWithinPartitions("task")

@@ -59,6 +59,25 @@ def test_families_of_many_blocks_lose_no_link(spark, monkeypatch):
     assert groups(spark, rows) == brute_force(rows)
 
 
+def test_short_texts_with_a_common_line_are_not_all_compared():
+    """Many sets that share half of their shingles are told apart at once, and the few similar ones are found."""
+    rng = np.random.default_rng(2)
+    common = rng.integers(0, 1 << 62, 8, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common, rng.integers(0, 1 << 62, 8, dtype=np.uint64)])) for _ in range(100_000)]
+    sets[70_000] = np.unique(np.concatenate([sets[5][:15], common[:1]]))
+    linked = near_duplicates.link_sets(sets, np.ones(len(sets), bool), np.arange(len(sets)))
+    assert linked[70_000] == linked[5]
+    assert len(np.unique(linked)) == len(sets) - 1
+
+
+def test_only_texts_that_may_be_similar_are_shuffled(spark, monkeypatch):
+    """A filter of a few bits lets more texts through, but the result is the same."""
+    rows = made_up_documents(60)
+    expected = brute_force(rows)
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", 64)
+    assert groups(spark, rows) == expected
+
+
 def test_sketch_agrees_as_often_as_sets_are_similar():
     rng = np.random.default_rng(1)
     agreed = []
