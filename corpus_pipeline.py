@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm import decontamination, language, mixing, near_duplicates, passages
-from kiln.session import new_output_path
+from kiln.session import stored
 from kiln.sources.tables import read_table
 
 
@@ -35,14 +35,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def _without_repeated_rows(docs: DataFrame) -> DataFrame:
     """One row of each ``doc_id`` and ``text``. Only rows that share an id are grouped by their texts."""
+    shared_id = max(docs.columns, key=len) + "_"  # a name that no column has
     # Written first, so that Spark knows how few they are and need not move the texts.
-    path = new_output_path(docs.sparkSession, "shared-ids")
-    docs.groupBy(F.col("doc_id").alias("shared")).count().where("count > 1").select("shared").write.parquet(path)
-    shared = docs.sparkSession.read.parquet(path)
-    same = F.col("doc_id").eqNullSafe(F.col("shared"))
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    one_each = docs.join(shared, same, "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("others"))
-    return docs.join(shared, same, "left_anti").unionByName(one_each.select("doc_id", "text", "others.*"))
+    shared = stored(docs.groupBy(F.col("doc_id").alias(shared_id)).count().where("count > 1").select(shared_id), "shared-ids")
+    same = F.col("doc_id").eqNullSafe(F.col(shared_id))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")))
+    # Of rows that differ elsewhere the first in the order of their JSON stays, since not every type has an order.
+    one_each = docs.join(shared, same, "left_semi").groupBy("doc_id", "text").agg(F.min_by(others, F.to_json(others)).alias(shared_id))
+    return docs.join(shared, same, "left_anti").unionByName(one_each.select("doc_id", "text", f"`{shared_id}`.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -75,7 +75,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the ``documents`` table."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        path = new_output_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
