@@ -48,3 +48,12 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert {r.doc_id for r in mixed} <= kept[3].keys() and {r.copy for r in mixed} <= {1, 2, 3}
     words = sum(len(t.split()) for t in kept[3].values())
     assert abs(sum(len(r.text.split()) for r in mixed) - words) < 0.05 * words
+
+
+def test_other_columns_of_any_type_and_name_are_kept(spark):
+    rows = [(1, "a b c", "en", "s", 5, 7, {"k": 2}), (1, "a b c", "en", "s", 5, 6, {"k": 1}), (2, "d e f", "en", "s", 5, 7, {})]
+    documents = spark.createDataFrame(
+        rows, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, shared INT, kept MAP<STRING, INT>")
+    got = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert got.columns == documents.columns
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rows[1:], key=lambda r: r[0])
