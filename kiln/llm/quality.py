@@ -30,21 +30,34 @@ BOILERPLATE = re.compile(
     rb"|subscribe to our|sign up for|click here|read more\b|share (?:this|on)\b",
     re.IGNORECASE,
 )
-# Ends of sentences, and of quotations and brackets around them.
-_ENDS = tuple(c.encode() for c in ".!?:;'\")]»”’…。")
-_UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
+# Ends of sentences in many scripts, and of quotations and brackets around them.
+_SENTENCE_ENDS = ".!?…。．！？।॥؟۔։።៖"
+_ENDS = tuple(c.encode() for c in _SENTENCE_ENDS + ":;：；'\")]»”’」』）")
+# The end of a sentence with more text after it. Scripts that need no space there have marks of their own.
+_INNER_END = re.compile(r"""[.!?…।॥؟۔։።]["')»”’]*\s|[。！？]""")
+# A line of so many words is a paragraph: it may be cut off at its end.
+PARAGRAPH_WORDS = 20
 _SEPARATORS = re.compile(rb"\s[|>/]+\s")
 
 
+def _shouts(line: str) -> bool:
+    """Whether most letters are capitals; scripts without capitals never shout."""
+    capitals = sum(map(str.isupper, line))
+    return 5 * capitals > len(line) and 2 * capitals > sum(map(str.isalpha, line))
+
+
 def line_passes(line: bytes) -> bool:
-    """Whether a line reads like text: the rules that need no other line."""
-    if not line.rstrip().endswith(_ENDS):
-        return False
+    """Whether a line reads like text: the rules that need no other line.
+
+    It ends like a sentence, or is a paragraph with whole sentences in it.
+    """
     n_words, held = len(line.split()), lambda characters: len(line) - len(line.translate(None, characters))
+    if not line.rstrip().endswith(_ENDS) and (n_words < PARAGRAPH_WORDS or not _INNER_END.search(line.decode())):
+        return False
     return not (
         4 * held(SYMBOLS) > n_words
         or (held(b"|>/") and 5 * len(_SEPARATORS.findall(line)) > n_words)
-        or (n_words >= 5 and held(_UPPER) > held(_LOWER))
+        or (n_words >= 5 and _shouts(line.decode()))
         or (n_words < 30 and BOILERPLATE.search(line))
     )
 

@@ -43,6 +43,25 @@ def test_bad_lines_go_and_bad_documents_with_them():
         assert not quality.judge(f"{prose}\n{lines}".encode())["kept"]
 
 
+def test_good_texts_of_many_scripts_and_cut_paragraphs_stay():
+    """Sentences made up for the test from the words of one, in ever new orders."""
+    rng = random.Random(6)
+    sentences = {
+        "hi": "हमारे गाँव के पास एक पुरानी नदी बहती है और लोग वहाँ रहते हैं।",
+        "ru": "Министры стран НАТО и ООН встретились вчера и обсудили новые договоры.",
+        "zh": "这 座 城市 有 很多 桥 ， 人们 每天 都 从 这里 经过 吗？",
+        "ar": "هل زار المدينة القديمة كثير من الناس في الصيف الماضي؟",
+        "en": "The old bridge was closed while workers repaired its northern arch.",
+    }
+    for language, sentence in sentences.items():
+        words, end = sentence[:-1].split(), sentence[-1]
+        lines = [" ".join(rng.sample(words, len(words)) + [str(i)]) + end for i in range(12)]
+        assert quality.judge("\n".join(lines).encode())["kept"], language
+        assert quality.judge(" ".join(lines)[:-3].encode())["kept"], language
+    assert not quality.line_passes("КУПИТЕ СЕЙЧАС И СЭКОНОМЬТЕ МНОГО ДЕНЕГ!".encode())
+    assert not quality.line_passes(" ".join(f"item{i}" for i in range(40)).encode())
+
+
 def test_agrees_with_quality_labels(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     rows = quality.document_quality(spark, tables).join(labels, "doc_id").where("NOT base_failed").collect()
