@@ -42,16 +42,20 @@ CHROME_WORDS = frozenset(
     " share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.DOTALL)
+# What opens with a comment or a quote that never ends goes on to the end of the page, as in browsers.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^'">])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
-# Elements nested deeper than this count as part of the one around them. Of siblings with the
+# Names of classes that describe what an element is about or how it looks, such as category-social or has-sidebar.
+_DESCRIBES = re.compile(r"(?<![\w-])(?:category|tag|topic|has|no|with|without)-[\w-]+")
+# Elements nested deeper than this count as part of the one around them, unless they are chrome. Of siblings with the
 # same name so many are told apart; those that follow are repetitions of the last one.
 _MAX_DEPTH = 100
 _MAX_ALIKE = 6
 # Constant elements of fewer of a host's pages may be shared by versions of one article.
 TEMPLATE_SHARE = 0.3
+TEMPLATE_PAGES = 4
 # Counts of pages may be too low by this share of them, so that rare elements can be forgotten.
 _COUNT_ERROR = 0.01
 
@@ -59,10 +63,10 @@ _COUNT_ERROR = 0.01
 class Element:
     """An element that groups others: its name, whether it is chrome, and its items in page order."""
 
-    __slots__ = ("chrome", "items", "name", "tag")
+    __slots__ = ("chrome", "items", "name", "tag", "titled")
 
     def __init__(self, tag: str, name: str, chrome: bool):
-        self.tag, self.name, self.chrome, self.items = tag, name, chrome, []
+        self.tag, self.name, self.chrome, self.items, self.titled = tag, name, chrome, [], False
 
     def slots(self) -> list[list[Element]]:
         """The elements inside, each by itself, or with others that repeat it."""
@@ -85,7 +89,7 @@ class Element:
 
 def _element(tag: str, attributes: str, parents: list[Element]) -> Element:
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    words = set(_WORD.findall(f"{found.get('class', '')} {found.get('id', '')}"))
+    words = set(_WORD.findall(_DESCRIBES.sub("", f"{found.get('class', '')} {found.get('id', '')}")))
     in_article = any(p.tag in ("article", "main") for p in parents)
     chrome = (
         (tag in CHROME_TAGS and not (tag == "footer" and "quote" in words))
@@ -100,12 +104,12 @@ def _element(tag: str, attributes: str, parents: list[Element]) -> Element:
 def parse(page: str) -> Element:
     """The tree of grouping elements of a page, with blocks of text decoded and white space made single."""
     root = Element("", "", False)
-    open_, pieces, at, too_deep = [root], [], 0, 0
+    open_, pieces, at, deep = [root], [], 0, []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text:
+        if text and not (deep and deep[-1]):
             open_[-1].items.append(text)
 
     while at < len(page):
@@ -123,14 +127,21 @@ def parse(page: str) -> Element:
             pieces.append(" ")
             continue
         end_block()
+        if name in ("h1", "article", "main") and not closes:
+            for element in open_:
+                element.titled = True
         if name in NO_TEXT and not closes:
             if not tag[3].endswith("/"):
                 # Head ends at the body at the latest; the others hold nothing but their own end.
                 end = re.compile(r"</head\s*>|(?=<body\b)" if name == "head" else rf"</{name}\b[^>]*>?", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)
         elif name in GROUPS:
-            if too_deep or (not closes and len(open_) >= _MAX_DEPTH):
-                too_deep += -1 if closes else 1
+            if deep or (not closes and len(open_) >= _MAX_DEPTH):
+                # Whether each element that is too deep is chrome, or within such.
+                if closes:
+                    deep.pop()
+                elif not tag[3].endswith("/"):
+                    deep.append(bool(deep and deep[-1]) or _element(name, tag[3], open_).chrome)
             elif not closes:
                 child = _element(name, tag[3], open_)
                 open_[-1].items.append(child)
@@ -140,9 +151,19 @@ def parse(page: str) -> Element:
                 while open_.pop().tag != name:
                     pass
     end_block()
+    _open_forms(root)
     return root
 
 
+def _open_forms(element: Element) -> None:
+    """A form around an article or the page's title is no chrome: some sites put each page into one."""
+    for item in element.items:
+        if isinstance(item, Element):
+            if item.tag == "form" and item.titled:
+                item.chrome = False
+            _open_forms(item)
+
+
 # A wrapper is [name, chrome, pages, text hash or -1 if it varies, children, missed, forgotten]: in
 # how many pages at most it was forgotten before it was noted again, and any child was since.
 def wrapper_of(element: Element) -> list:
@@ -163,6 +184,12 @@ def _on_one_page(wrapper: list) -> list:
 
 def _align(first: list, second: list, name, children) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching of two lists of trees: the size of the best match, and its pairs of roots."""
+    names, other = {a[0] for a in first}, {name(b) for b in second}
+    if names != other:  # what only one side has can't match
+        left, right = [i for i, a in enumerate(first) if a[0] in other], [k for k, b in enumerate(second) if name(b) in names]
+        if len(left) < len(first) or len(right) < len(second):
+            size, pairs = _align([first[i] for i in left], [second[k] for k in right], name, children)
+            return size, [(left[i], right[k]) for i, k in pairs]
     best = [[0] * (len(second) + 1) for _ in range(len(first) + 1)]
     sizes = {}
     for i, a in enumerate(first):
@@ -221,7 +248,7 @@ def main_text(page: str | None, wrapper: list | None) -> str:
         return ""
     root = parse(page)
     varies = wrapper is not None and wrapper[2] > 1 and _varies(wrapper)
-    least = max(2, TEMPLATE_SHARE * wrapper[2]) if varies else 0
+    least = max(TEMPLATE_PAGES, TEMPLATE_SHARE * wrapper[2]) if varies else 0
     blocks: list[tuple[str, str]] = []
 
     def walk(element: Element, known: list | None, within: str) -> None:
@@ -237,7 +264,7 @@ def main_text(page: str | None, wrapper: list | None) -> str:
         for item in element.items:
             if isinstance(item, Element):
                 walk(item, matched.get(id(item)), within)
-            elif not constant:
+            elif not constant or within:  # articles may quote or list the same
                 blocks.append((within, item))
 
     walk(root, wrapper if varies else None, "")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from kiln.llm import html_text
 
@@ -47,6 +48,45 @@ def test_text_shared_by_few_pages_is_content(spark):
     assert got[9] == "Title 9 Text & more words 9 here. End 9"
 
 
+def test_marks_around_or_on_an_article_leave_it_whole():
+    """Pages made up for the test."""
+    article = "<article class='{}'><h1>Title</h1><p>Text</p></article>"
+    pages = [
+        article.format("post category-social tag-newsletter"),
+        f"<div class='page has-sidebar'>{article.format('')}<div class='sidebar'>Side</div></div>",
+        f"<form action='/page.aspx'><nav>Menu</nav>{article.format('')}<form><p>Search</p></form></form>",
+        "<form><div class='story'><h1>Title</h1><p>Text</p></div><div class='comments'>Nice</div></form>",
+        "<div>" * 101 + "<nav>Menu</nav><h1>Title</h1><ul class='menu'><li>More<div>Inner</div></li></ul><p>Text</p>",
+    ]
+    assert [html_text.main_text(page, None) for page in pages] == ["Title Text"] * len(pages)
+
+
+def test_what_two_pages_or_articles_share_is_no_template(spark):
+    table = "<article><p>Story {i}</p><table><tr><td>Same table</table></article>"
+    rows = [(i, f"http://two.net/{i}", made_up_page(i, table)) for i in range(2)]
+    rows += [(i, f"http://many.net/{i}", made_up_page(i, table)) for i in range(10, 30)]
+    assert extract(spark, rows) == {i: f"Story {i} Same table" for i, *_ in rows}
+
+
+def test_the_wrapper_finds_the_template_that_no_mark_tells():
+    """A constant box without a telling name is content on its own, and template once many pages have it."""
+    pages = [f"<div class='top'>Welcome to us</div><div class='story'><p>Story {i}</p></div>" for i in range(6)]
+    wrapper = html_text.wrapper_of(html_text.parse(pages[0]))
+    for page in pages[1:]:
+        wrapper = html_text.merge_wrappers(wrapper, html_text.wrapper_of(html_text.parse(page)))
+    assert html_text.main_text(pages[3], None) == "Welcome to us Story 3"
+    assert html_text.main_text(pages[3], wrapper) == "Story 3"
+
+
+def test_time_grows_in_line_with_the_page():
+    """Unclosed tags before a lone quote, and siblings that no other page has."""
+    began = time.process_time()
+    html_text.parse("<a href=x " * 50_000 + '"')
+    names = lambda start: "".join(f"<div class='{''.join(chr(97 + int(d)) for d in str(i))}'>x</div>" for i in range(start, start + 3000))
+    html_text.merge_wrappers(*(html_text.wrapper_of(html_text.parse(names(start))) for start in (0, 5000)))
+    assert time.process_time() - began < 5
+
+
 def test_merging_is_the_same_in_any_grouping():
     a, b, c = (html_text.wrapper_of(html_text.parse(made_up_page(i))) for i in range(3))
     merge = html_text.merge_wrappers
