@@ -146,3 +146,45 @@ def test_replaying_a_batch_rewrites_the_same_snapshot(spark, tmp_path):
     fold(batch(_purchase(1, 1, 9, 10, 1)), 2)  # older than what is counted
     assert sorted(tuple(r) for r in shopper_totals.read_totals(spark, out).collect()) == once
     assert sorted(d.name for d in (tmp_path / "out" / "totals").iterdir()) == ["epoch=1", "epoch=2"]
+
+
+def test_versions_are_merged_and_batches_read_only_their_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shopper_totals, "BUCKET_ORDERS", 10)
+    out = tmp_path / "out"
+    fold, feed = shopper_totals._fold_batch(str(out)), []
+    for i in range(11):
+        # New orders in every batch, and a correction of an order from the first one.
+        feed += (rows := [_purchase(10 * i + k, k, i, 1, i) for k in range(5)] + [_purchase(3, 3, 100 + i, 1, i)] * (i > 0))
+        batch = spark.createDataFrame(rows, SCHEMAS["purchases"])
+        if i == 9:
+            read = shopper_totals._changes(batch, str(out / "versions"), i)._jdf.queryExecution().executedPlan().toString()
+            assert "bucket#" in read and "IN (0,9)" in read.replace(" IN (9,0)", " IN (0,9)")
+        fold(batch, i)
+        fold(batch, i)  # every batch comes twice, as after a failure before its commit
+        whole = shopper_totals.shopper_totals_batch(spark.createDataFrame(feed, SCHEMAS["purchases"]))
+        assert sorted(map(tuple, shopper_totals.read_totals(spark, str(out)).collect())) == sorted(map(tuple, whole.collect()))
+    assert {f"batches={a}-{b}" for a, b in shopper_totals._pieces(11)} == {"batches=0-7", "batches=8-9", "batches=10-10"}
+    assert {"batches=0-7", "batches=8-9", "batches=10-10"} <= {f.name for f in (out / "versions").iterdir()}
+    assert len(list((out / "versions").iterdir())) <= 5
+
+
+def test_profile_lists_columns_with_the_size_of_the_table(spark, tables):
+    from kiln.plans import retail
+
+    purchases = spark.read.parquet(f"{tables}/purchases.parquet")
+    expected = [(i + 1, c, t.upper(), purchases.count(), 10) for i, (c, t) in enumerate(purchases.dtypes)]
+    assert [tuple(r) for r in retail.table_profile(spark, tables).orderBy("position").collect()] == expected
+
+
+def test_valid_and_rejected_purchases_are_written_apart(spark, tables, tmp_path):
+    from kiln.plans import retail
+
+    out = tmp_path / "checked"
+    got = retail.validate_purchases(spark, tables, str(out))
+    purchases = spark.read.parquet(f"{tables}/purchases.parquet")
+    bad = "quantity < 0 OR price < 0 OR price > 1000 OR quantity IS NULL OR price IS NULL"
+    parts = {name: spark.read.parquet(str(out / f"valid={name}")) for name in ("true", "false")}
+    assert parts["false"].count() == purchases.where(bad).count() > 0
+    assert parts["true"].count() == purchases.count() - parts["false"].count()
+    assert parts["true"].where("size(failed) > 0").isEmpty() and parts["false"].where("size(failed) = 0").isEmpty()
+    assert got.count() == purchases.count() and got.where("valid != (size(failed) = 0)").isEmpty()
