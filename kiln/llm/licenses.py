@@ -1,8 +1,8 @@
 """Licence notices in documents, found by digests of canonical texts.
 
 A document, and each of its lines, is brought into canonical form: lower case, one
-spelling for words with several, no copyright lines, titles or item numbers, no punctuation,
-single spaces.
+spelling for words with several, no copyright notices, titles or item numbers, no punctuation,
+single spaces. How a text is wrapped into lines makes no difference.
 The digest of an entire canonical text is then looked up among those of known licence
 texts and notices in a hash join. All of it is built-in functions.
 """
@@ -87,23 +87,32 @@ KNOWN_TEXTS: list[tuple[str, str]] = [
 
 # Digests of the canonical forms of long licence texts, with and without what follows their terms.
 KNOWN_DIGESTS: list[tuple[str, str]] = [
-    ("Apache-2.0", "60623484201285259415c5315756f4806e527db189f59ae13a236986b9e39fa7"),
-    ("Apache-2.0", "2798c9749c07b87dc43cd7fd6cd13abbc4afceb975db97cc2d0b82c1e2e96885"),
-    ("Apache-2.0", "3157ee2d6cba143227b16958967d27989e910caa10451bb5b2d74ac0d8e3e6a5"),
-    ("Apache-2.0", "1ce59f8ad4c31b8fae06c4e3362855721d71fe2420db2a8bf948f818ad2ae0f4"),
-    ("GPL-2.0-only", "3db868413b7f9d9329d2903d907656c8768aaa11c88979a3acc519f4c67cafb3"),
-    ("GPL-2.0-only", "40e662482ff1b3b3f2e86fe10ca2ed4fdb64630c4adabf41787b25008b24b9d2"),
-    ("GPL-2.0-only", "79c1bdc208b7422ed5986a6cc6ea5eeadcad42a48f54e52c8ec91f4b922e7771"),
-    ("GPL-3.0-only", "bacd398e8f3c347deb027147272b3bdc0a377cebb3c2befdb782fcba58c8f53c"),
-    ("GPL-3.0-only", "7a86342363762fd7ed914693cc9f4e9f3b4990b4812dfd48bbb30643dd0dfd1c"),
-    ("GPL-3.0-only", "45a9e37a93ddb4099d1b1cd1286fcf9d1603c5da5d019739ddbbcae408ebc22e"),
-    ("LGPL-2.1-only", "88c3cd7e7cec3d4d9777164e0ac4ca7ae959e6108ae730c847f30eabb594f410"),
-    ("LGPL-2.1-only", "e3dbfdd83ad35db0d86d8aefe86a02c74589e20039a5a9cf5f4fb3c040f2c2b3"),
-    ("LGPL-2.1-only", "3ea442fdecc28a619dabda89edf464721174eb0c104cdbdebed1f3f265e51966"),
+    ("Apache-2.0", "1f3d5fd49b8844a8349863ba0cf0411a5284cf99352907c65f8b5b9f0b85337a"),
+    ("Apache-2.0", "05cc186916314d3c824c55b441e6e3816c0a95695e8ea452b2dfb1618c15db70"),
+    ("Apache-2.0", "7bc55ad8421a5092bf20173dc8490f97ce0bccb806ce7d4f80d385871a079723"),
+    ("GPL-1.0-only", "f14d95abf6aaa0e4cc950123d86d7ce9b5fe55a8575ae24ee139929aa4bcffd2"),
+    ("GPL-1.0-only", "5e2b76d40db60f39da246e7da6707d31faf14d28eca9cf1f0b1e30b36f7bb8c1"),
+    ("GPL-1.0-only", "386dd8e92ed6a189d5dda31b49df8b4c566dbed1e461438d9f4d4cfd2e78abe9"),
+    ("GPL-2.0-only", "9f343c66caf8536631ca177cadcfd4456ffa832742384aadc6be1973da327832"),
+    ("GPL-2.0-only", "bc0df8e18b050fb3aed2cb6af53b114d270427c03973463edcb7283f7ac17f83"),
+    ("GPL-2.0-only", "15fee9a63e15aa443086c8dfc29319bd1db8b2ee655610260f0fcf7551f80315"),
+    ("GPL-3.0-only", "0fb0a31de79534de4d8d785f96d091fa3bb3e66fc6d51fc2cfd5d078f40ceeff"),
+    ("GPL-3.0-only", "80edfba471ffbc0ca83956046dd6bf8f6a4a5b4cb4f2a41e758762910c0135e5"),
+    ("GPL-3.0-only", "0e9220f75b69244fedfc0a91765946b20bd4a4c6a9f7a9e74aef280f2dae6cbd"),
+    ("LGPL-2.0-only", "eef490ed4bddd6d3dd8c3ca8d4eb9da61bcc576a6164ab8a547931c1979ecfbf"),
+    ("LGPL-2.0-only", "c2095c5fb7759f41243f02db337bc13fda993dadbddb2c7993e4b4cc51b6d2cc"),
+    ("LGPL-2.0-only", "b7296a921e73694f778765df16e51d37052157b69e3c1712d76a6fbf97d0ad5b"),
+    ("LGPL-2.1-only", "cf5b4d6d51f8b86a99f726d0c048b8076f62864a24c8cfff4fdc28c78e96e4bc"),
+    ("LGPL-2.1-only", "73a64e9e74b22406171587c89703b2913f25b9b1305732b34897e095f862eb57"),
+    ("LGPL-2.1-only", "53f8e3d4c304bd85a9eada96fd165ce3a872561860d503d9e48dfb7732d4da01"),
     ("LGPL-3.0-only", "2a2d8ea2495136837a4b481ed3f56e2442d452242da604918a16abbf4a26cdb8"),
-    ("MPL-2.0", "11e1a4cde7566581f511ba446d8a225875f60ead1a8d72bec0e5307ae8e17dcd"),
-    ("MPL-2.0", "4e1720ae16a28df862ea299ddc421d4bc992dd569191a6304c0afdeaa036e310"),
+    ("MPL-1.1", "cf4dd2f141642b519b5c6c6321e2f9242bb98589dacb03e5f812213a0bee2994"),
+    ("MPL-1.1", "00a923cd66813e48f7b7365a1ca1f46c178a58a887113fd5570963f00ff7d585"),
+    ("MPL-2.0", "ef1d5dcbb38630f2ebf9c3e1a8983784e482fbd5aec8b75b9cf03f8a3d847210"),
+    ("MPL-2.0", "6c47b8b29caa338de850073c1b50b33ecfd022a314af289704e97f1bf9637b4e"),
     ("CC0-1.0", "272c08d32e6b6d825dc8ebb4c96115bb6b0592009d2b1d3107af0ef18f2cf2fd"),
+    ("GFDL-1.3-only", "1e2202a685d8c54ac731b1d45e75de9d0f5a3fb702e7067c62da308680837a40"),
+    ("GFDL-1.3-only", "d8c97186183471d251aaa71a9d0796fc7e6a2f60e371fd38154ccb678f511340"),
 ]
 
 # Spellings that licence texts use for one another.
@@ -121,26 +130,32 @@ EQUIVALENT_SPELLINGS = {
 }
 
 
-# Lines that only name a short licence, marks of list items, and who must not be named in BSD texts.
+# Titles of short licences, marks of list items, who must not be named in BSD texts, and old addresses of a publisher.
 _TITLE_WORD = r"(?:the|mit|expat|isc|x11|bsd|0bsd|zero|two|three|[023]|clause|new|modified|revised|simplified)"
-_TITLE = rf"(?m)^[^\w\n]*(?:{_TITLE_WORD}[^\w\n]+)+license(?:[^\w\n]+{_TITLE_WORD})*[^\w\n]*$"
-_ITEM = r"(?m)^[^\w\n]*[0-9]{1,2}[.)][ \t]+"
-_NAMED = r"neither\s+the\s+name\s+of\s+[^.;]{1,200}?\s+nor\s+the\s+names\s+of\s+its"
+_TITLE = rf"^\W*(?:{_TITLE_WORD}\W+)+license(?:\W+{_TITLE_WORD})*\W*(?=copyright|\(c\)|©|permission|redistribution|$)"
+_ITEM = r"(?<=^|\s)[0-9]{1,2}[.)](?=\s+\S)"
+_NAMED = r"neither the name of [^.;]{1,200}? nor the names of its"
+_ADDRESS = r"(?<=free software foundation)\W+inc\W+[0-9]{2,3} [^;]{1,80}? usa\b"
+# A copyright notice goes on to the words with which terms begin.
+_NOTICE = (
+    r"(?:copyright (?:\(c\)|©)|(?:copyright|\(c\)|©) ?[\[<0-9]).{0,300}?"
+    r"(?=everyone is permitted|permission (?:is|to)|redistribution and use|licensed under|released under|this |$)"
+)
 
 
 def canonical(text: Column) -> Column:
-    """The canonical form of each line of a text; lines stay apart."""
-    text = F.lower(text)
+    """The canonical form of a whole text or of a single line, however it is wrapped."""
+    text = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    text = F.regexp_replace(text, r"(?m)^[^\w\n]*(?:copyright\s+)?(?:\(c\)|©|copyright\s+\d).*$|all rights reserved", "")
-    text = F.regexp_replace(F.regexp_replace(text, _TITLE, ""), _ITEM, "")
+    text = F.regexp_replace(F.regexp_replace(text, _TITLE, ""), f"{_NOTICE}|all rights reserved", "")
+    text = F.regexp_replace(F.regexp_replace(text, _ITEM, ""), _ADDRESS, "")
     text = F.regexp_replace(text, _NAMED, "neither the name of the copyright holder nor the names of its")
-    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
 def _digest(text: Column) -> Column:
-    return F.sha2(F.trim(F.regexp_replace(text, r"\s+", " ")), 256)
+    return F.sha2(canonical(text), 256)
 
 
 def license_notices(documents: DataFrame, known_texts: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
@@ -152,12 +167,10 @@ def license_notices(documents: DataFrame, known_texts: list[tuple[str, str]] = K
     """
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("known")) for name, text in known_texts])
     known = documents.sparkSession.range(0, 1, 1, 1).select(F.inline(rows))
-    known = known.select(_digest(canonical(F.col("known"))).alias("digest"), "license")
+    known = known.select(_digest(F.col("known")).alias("digest"), "license")
     long = F.array(*[F.struct(F.lit(digest).alias("digest"), F.lit(name).alias("license")) for name, digest in KNOWN_DIGESTS])
     known = known.union(documents.sparkSession.range(0, 1, 1, 1).select(F.inline(long))).dropDuplicates(["digest"])
-    lines = documents.select("doc_id", canonical(F.col("text")).alias("text")).select(
-        "doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "text")
-    )
+    lines = documents.select("doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "text"))
     # The known texts are a fixed short list, so every task can hold their digests.
     found = lines.select("doc_id", "line", _digest(F.col("text")).alias("digest")).join(F.broadcast(known), "digest")
     found = found.groupBy(F.col("doc_id").alias("found_in")).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from kiln.llm import licenses
 
 
@@ -38,6 +40,15 @@ def test_finds_whole_licences_under_any_title(spark):
     assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= {name for name, _ in licenses.KNOWN_DIGESTS}
 
 
+def test_wrapping_makes_no_difference(spark):
+    texts = {name: " ".join(text.split()) for name, text in licenses.KNOWN_TEXTS if len(text) > 500}
+    notice = "Copyright (c) 2001, 2020 The Authors of Some Long Named Project. All rights reserved. "
+    rows = [(name, "\n".join(textwrap.wrap(notice * k + text, width))) for name, text in texts.items() for k in (0, 2) for width in (40, 60, 100, 10**6)]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id BIGINT, text STRING")
+    got = {r.doc_id: r.whole_text for r in licenses.license_notices(documents).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_runs_without_python(spark, tables):
     plan = licenses.document_licenses(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
