@@ -9,6 +9,8 @@ texts and notices in a hash join. All of it is built-in functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,6 +156,10 @@ def canonical(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
+# Every known text has one of these, so a text or line without any of them needs no canonical form.
+_MARKS = ("licen", "permission", "redistribution", "cc0")
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
@@ -165,12 +171,16 @@ def license_notices(documents: DataFrame, known_texts: list[tuple[str, str]] = K
     licences whose text or notice the document is or has as a line; it is empty for null
     and empty texts. Rows that share an id get the licences of all of them.
     """
+    if unmarked := [name for name, text in known_texts if not any(mark in text.lower() for mark in _MARKS)]:
+        raise ValueError(f"known texts need one of the words {_MARKS}: {unmarked}")
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("known")) for name, text in known_texts])
     known = documents.sparkSession.range(0, 1, 1, 1).select(F.inline(rows))
     known = known.select(_digest(F.col("known")).alias("digest"), "license")
     long = F.array(*[F.struct(F.lit(digest).alias("digest"), F.lit(name).alias("license")) for name, digest in KNOWN_DIGESTS])
     known = known.union(documents.sparkSession.range(0, 1, 1, 1).select(F.inline(long))).dropDuplicates(["digest"])
     lines = documents.select("doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "text"))
+    lower = F.lower("text")
+    lines = lines.where(reduce(Column.__or__, (F.contains(lower, F.lit(mark)) for mark in _MARKS)))
     # The known texts are a fixed short list, so every task can hold their digests.
     found = lines.select("doc_id", "line", _digest(F.col("text")).alias("digest")).join(F.broadcast(known), "digest")
     found = found.groupBy(F.col("doc_id").alias("found_in")).agg(
