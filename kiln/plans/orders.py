@@ -140,3 +140,44 @@ p AS (SELECT x.name AS product_a, y.name AS product_b, COUNT(*) AS lists
 SELECT product_a, product_b, lists, CAST(lists * (SELECT COUNT(*) FROM l) AS DOUBLE) / (a.n * b.n) AS lift
 FROM p JOIN c a ON a.name = product_a JOIN c b ON b.name = product_b
 """
+
+
+# --- retention -----------------------------------------------------------------------------
+
+
+def shopper_retention(purchases: DataFrame) -> DataFrame:
+    """Of the shoppers who first ordered in a month (the cohort), how many ordered in each month from then on.
+
+    Only the current version of each order counts. A shopper is one row with a list of
+    months before anything is counted, however many orders they have.
+    """
+    orders = latest_order_versions(purchases.select("order_id", "customer_id", "order_ts", "loaded_ts")).where("customer_id IS NOT NULL")
+    months = F.array_sort(F.collect_set(F.trunc("order_ts", "month")))
+    shoppers = stored(orders.groupBy("customer_id").agg(months.alias("months")).select(F.get("months", F.lit(0)).alias("cohort"), "months"), "order-months")
+    active = shoppers.select("cohort", F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count("*").alias("active"))
+    last = shoppers.agg(F.max(F.element_at("months", -1)).alias("last"))
+    every_month = F.explode(F.sequence("cohort", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    sizes = shoppers.groupBy("cohort").agg(F.count("*").alias("shoppers"))
+    active_here = F.coalesce("active", F.lit(0)).cast("bigint")
+    return sizes.crossJoin(F.broadcast(last)).select("cohort", "shoppers", every_month).join(active, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_later"), "shoppers",
+        active_here.alias("active"), (active_here / F.col("shoppers")).alias("share"),
+    )
+
+
+def shopper_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many shoppers of each month's newcomers come back, month by month."""
+    return shopper_retention(read_table(spark, tables_dir, "purchases"))
+
+
+SHOPPER_RETENTION_SQL = """
+WITH v AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_ts DESC) = 1),
+m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_ts) AS DATE) AS month FROM v WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY customer_id),
+s AS (SELECT cohort, COUNT(*) AS shoppers FROM c GROUP BY cohort),
+g AS (SELECT cohort, shoppers, unnest(generate_series(0, CAST(date_diff('month', cohort, (SELECT max(month) FROM m)) AS BIGINT))) AS months_later FROM s),
+a AS (SELECT cohort, date_diff('month', cohort, month) AS months_later, COUNT(*) AS active FROM m JOIN c ON m.customer_id = c.customer_id GROUP BY 1, 2)
+SELECT g.cohort, CAST(g.months_later AS INTEGER) AS months_later, g.shoppers, COALESCE(a.active, 0) AS active,
+       COALESCE(a.active, 0) / CAST(g.shoppers AS DOUBLE) AS share
+FROM g LEFT JOIN a ON g.cohort = a.cohort AND g.months_later = a.months_later
+"""

@@ -91,6 +91,7 @@ CASES = [
     (orders.order_facts_job, orders.ORDER_FACTS_SQL),
     (orders.plan_follow_up_job, orders.PLAN_FOLLOW_UP_SQL),
     (orders.planned_together_pairs, orders.PLANNED_PAIRS_SQL),
+    (orders.shopper_retention_job, orders.SHOPPER_RETENTION_SQL),
     (members.book_catalogue_job, members.BOOK_CATALOGUE_SQL),
 ]
 
