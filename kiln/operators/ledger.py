@@ -278,3 +278,30 @@ def monthly_statement(replayed: DataFrame) -> DataFrame:
         *[F.col(c).cast("decimal(38,2)").alias(c) for c in ("credits", "debits", "interest", "closing")],
         "rejected",
     )
+
+
+def overdraft_periods(replayed: DataFrame) -> DataFrame:
+    """Every uninterrupted time that an account is below zero: ``entry_id`` and ``start_ts`` of its
+    first entry, ``end_ts`` of the entry that ends it (null if none) and the ``lowest_balance``.
+
+    An entry's change tells the balance before it. Periods are put together within each day
+    first and over days then, so a busy account is no single task's work.
+    """
+    below, was_below = F.col("balance") < 0, F.col("balance") - F.col("change") < 0
+    here = Window.partitionBy("account_id", "day").orderBy("ts", "entry_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = (
+        replayed.where(below | was_below)
+        .withColumn("day", F.to_date("ts"))
+        .withColumn("started", F.count_if(below & ~was_below).over(here))
+        .groupBy("account_id", "day", "started")
+        .agg(
+            F.min(F.when(below & ~was_below, F.struct("ts", "entry_id"))).alias("start"),
+            F.min(F.when(~below, F.col("ts"))).alias("end_ts"),
+            F.min(F.when(below, F.col("balance"))).alias("lowest_balance"),
+        )
+    )
+    days = Window.partitionBy("account_id").orderBy("day", "started").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    periods = parts.withColumn("period", F.count("start").over(days)).groupBy("account_id", "period").agg(
+        F.min("start").alias("start"), F.min("end_ts").alias("end_ts"), F.min("lowest_balance").alias("lowest_balance")
+    )
+    return periods.select("start.entry_id", "account_id", F.col("start.ts").alias("start_ts"), "end_ts", "lowest_balance")

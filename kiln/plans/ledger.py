@@ -66,6 +66,11 @@ def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.monthly_statement(_replayed(spark, tables_dir))
 
 
+def overdraft_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each account was overdrawn, for how long and how deep, so that the bank can charge for it."""
+    return ops.overdraft_periods(_replayed(spark, tables_dir))
+
+
 def ledger_balance_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all accounts, write rejected entries with their reason and the
     balances table, and return the balances (read back)."""
@@ -146,3 +151,13 @@ SELECT account_id, CAST(date_trunc('month', ts) AS DATE) AS month,
        COUNT(*) FILTER (WHERE NOT COALESCE(accepted, false)) AS rejected
 FROM r WHERE rn > 0 GROUP BY account_id, CAST(date_trunc('month', ts) AS DATE)
 """
+
+OVERDRAFT_PERIODS_SQL = _REPLAY_CTE + """,
+p AS (SELECT *, LEAD(ts) OVER w AS next_ts, balance < 0 AND COALESCE(LAG(balance) OVER w, 0) >= 0 AS starts
+      FROM r WHERE rn > 0 WINDOW w AS (PARTITION BY account_id ORDER BY rn)),
+g AS (SELECT *, SUM(CASE WHEN starts THEN 1 ELSE 0 END) OVER (PARTITION BY account_id ORDER BY rn) AS period FROM p)
+SELECT arg_min(entry_id, rn) AS entry_id, account_id, arg_min(ts, rn) AS start_ts,
+       max(next_ts) FILTER (WHERE rn = last_rn) AS end_ts, min(balance) AS lowest_balance
+FROM (SELECT *, max(rn) OVER (PARTITION BY account_id, period) AS last_rn FROM g WHERE balance < 0)
+GROUP BY account_id, period
+"""

@@ -68,6 +68,7 @@ CASES = [
     (ledger.global_sum, ledger.GLOBAL_SUM_SQL),
     (ledger.running_balance, ledger.RUNNING_BALANCE_SQL),
     (ledger.ledger_replay, ledger.LEDGER_REPLAY_SQL),
+    (ledger.overdraft_periods_job, ledger.OVERDRAFT_PERIODS_SQL),
     (ledger.ledger_balance_job, ledger.ACCOUNT_BALANCES_SQL),
     (ledger.rejected_ledger_entries, ledger.REJECTED_ENTRIES_SQL),
     (ledger.account_statement, ledger.ACCOUNT_STATEMENT_SQL),
@@ -114,6 +115,7 @@ ODD_CASES = [
     (members.lookup_member_by_username, members.LOOKUP_MEMBER_SQL),
     (ledger.running_balance, ledger.RUNNING_BALANCE_SQL),
     (ledger.ledger_replay, ledger.LEDGER_REPLAY_SQL),
+    (ledger.overdraft_periods_job, ledger.OVERDRAFT_PERIODS_SQL),
     (ledger.account_statement, ledger.ACCOUNT_STATEMENT_SQL),
     (modeling.impute_median, modeling.IMPUTE_MEDIAN_SQL),
     (modeling.string_index, modeling.STRING_INDEX_SQL),
