@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions import strings
 from kiln.operators import maintenance
-from kiln.session import new_output_path
+from kiln.operators.ledger import running_total
+from kiln.session import new_output_path, stored
 from kiln.sources.published import publish, read_published
 from kiln.sources.tables import SCHEMAS, read_table
 
@@ -202,6 +203,89 @@ WHERE m.username NOT IN (SELECT username FROM d)
 """
 
 
+# --- emails over time ----------------------------------------------------------------------
+
+
+def _email_changes(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per username, its numbered changes of email until its first delete, and the time of that delete.
+
+    An update that repeats the email set before it is no change. The email before an update is
+    looked up within its day, and for a day's first update among the last ones of earlier days,
+    so that a username with very many requests is spread over its days.
+    """
+    named = requests.where("username IS NOT NULL").select("username", "action", "new_email", "requested_ts", "request_id")
+    deletes = stored(
+        named.where(F.col("action") == DELETE).groupBy("username").agg(F.min(F.struct("requested_ts", "request_id")).alias("gone")), "deletes"
+    )
+    updates = (
+        named.where((F.col("action") == UPDATE_EMAIL) & F.col("new_email").isNotNull()).distinct().join(deletes, "username", "left")
+        .where(F.col("gone").isNull() | (F.struct("requested_ts", "request_id") < F.col("gone")))
+        .select("username", F.col("new_email").alias("email"), "requested_ts", "request_id", F.to_date("requested_ts").alias("day"))
+    )
+    order = ["requested_ts", "request_id"]
+    days = updates.groupBy("username", "day").agg(F.max_by("email", F.struct(*order)).alias("last"))
+    earlier = days.select("username", "day", F.lag("last").over(Window.partitionBy("username").orderBy("day")).alias("earlier"))
+    within = F.lag("email").over(Window.partitionBy("username", "day").orderBy(*order))
+    changed = (
+        updates.withColumn("before", within).join(earlier, ["username", "day"])
+        .where(~F.coalesce("before", "earlier").eqNullSafe(F.col("email")))
+    )
+    numbered = running_total(changed, ["username"], order, F.lit(1), "requested_ts", "no", "day")
+    return (
+        stored(numbered.select("username", "no", "email", F.col("requested_ts").alias("since")), "email-changes"),
+        deletes.select("username", F.col("gone.requested_ts").alias("gone")),
+    )
+
+
+def email_history(members: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every email of each member and when it held: the stored one first, then one row for each change.
+
+    Changes belong to usernames, and a member's first one is none if it sets the stored email.
+    ``valid_to`` is the time of the next change or of the delete, and null while the email holds.
+    """
+    changes, deletes = _email_changes(requests)
+    first = changes.where("no = 1").select("username", F.col("email").alias("first_email"))
+    people = members.select("member_id", "username", "email").join(first, "username", "left").join(deletes, "username", "left").select(
+        "member_id", "username", F.col("email").alias("stored_email"), "gone",
+        F.when(F.col("first_email") == F.col("email"), 1).otherwise(0).alias("skipped"),
+    )
+    initial = people.select(
+        "member_id", "username", "gone", F.lit(1).cast("bigint").alias("version"), F.col("stored_email").alias("email"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), (F.col("skipped") + 1).cast("bigint").alias("no"),
+    )
+    later = people.join(changes, "username").where("no > skipped").select(
+        "member_id", "username", "gone", (F.col("no") + 1 - F.col("skipped")).alias("version"), "email",
+        F.col("since").alias("valid_from"), (F.col("no") + 1).alias("no"),
+    )
+    return initial.unionByName(later).join(changes.select("username", "no", "since"), ["username", "no"], "left").select(
+        "member_id", "version", "email", "valid_from", F.coalesce("since", "gone").alias("valid_to")
+    )
+
+
+def member_email_history_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the history of all members' emails, which the change feed would overwrite, and return it."""
+    out = output_dir or new_output_path(spark, "member_email_history")
+    publish(email_history(_members(spark, tables_dir), _requests(spark, tables_dir)), out)
+    return read_published(spark, out)
+
+
+MEMBER_EMAIL_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM member_requests
+           WHERE username IS NOT NULL AND (action = 'delete' OR (action = 'update_email' AND new_email IS NOT NULL))),
+d AS (SELECT username, requested_ts AS gone, request_id FROM v WHERE action = 'delete'
+      QUALIFY row_number() OVER (PARTITION BY username ORDER BY requested_ts, request_id) = 1),
+e AS (SELECT member_id, username, email, NULL AS ts, NULL AS id FROM members
+      UNION ALL
+      SELECT m.member_id, m.username, v.new_email, v.requested_ts, v.request_id
+      FROM members m JOIN v ON m.username = v.username LEFT JOIN d ON d.username = v.username
+      WHERE v.action = 'update_email'
+        AND (d.gone IS NULL OR v.requested_ts < d.gone OR (v.requested_ts = d.gone AND v.request_id < d.request_id))),
+c AS (SELECT * FROM e QUALIFY ts IS NULL OR email IS DISTINCT FROM lag(email) OVER (PARTITION BY member_id ORDER BY ts NULLS FIRST, id))
+SELECT c.member_id, row_number() OVER w AS version, c.email, c.ts AS valid_from, COALESCE(lead(c.ts) OVER w, d.gone) AS valid_to
+FROM c LEFT JOIN d ON c.username = d.username WINDOW w AS (PARTITION BY c.member_id ORDER BY c.ts NULLS FIRST, c.id)
+"""
+
+
 # --- typed table ---------------------------------------------------------------------------
 
 CLIENTS_DDL = "id BIGINT, nome VARCHAR(50), idade INT"

@@ -94,6 +94,7 @@ CASES = [
     (orders.planned_together_pairs, orders.PLANNED_PAIRS_SQL),
     (orders.shopper_retention_job, orders.SHOPPER_RETENTION_SQL),
     (members.book_catalogue_job, members.BOOK_CATALOGUE_SQL),
+    (members.member_email_history_job, members.MEMBER_EMAIL_HISTORY_SQL),
 ]
 
 
@@ -131,6 +132,7 @@ ODD_CASES = [
     (orders.plan_follow_up_job, orders.PLAN_FOLLOW_UP_SQL),
     (orders.planned_together_pairs, orders.PLANNED_PAIRS_SQL),
     (members.book_catalogue_job, members.BOOK_CATALOGUE_SQL),
+    (members.member_email_history_job, members.MEMBER_EMAIL_HISTORY_SQL),
 ]
 
 
