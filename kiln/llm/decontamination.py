@@ -8,6 +8,9 @@ same value wherever the original has the same one, and different values elsewher
 candidates whose slots contradict that are dropped. Windows that are mostly placeholders, as
 in lists of quantities, say little by themselves: the windows of one copy must together
 share enough words that are no placeholders.
+
+Items of a few words, such as "Who won?", also occur inside other sentences. They are found
+where they stand alone: from the beginning of a line or sentence to the end of one.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ from kiln.llm.words import mix, signed, texts, window_hashes
 from kiln.sources.tables import read_table
 
 WINDOW = 13
-# Items with fewer words than this are too common to tell anything.
-MIN_WORDS = 6
+# Items with fewer words than this must stand alone, and those with fewer than the second number on lines of their own.
+ANYWHERE_WORDS = 6
+SENTENCE_WORDS = 3
 # So many words besides placeholders show a copy with other parameters. Items that have fewer
 # must share all of them, and no fewer than the second number.
 ENOUGH_WORDS = 7
@@ -85,6 +89,18 @@ def template(text: bytes | None, words: _Words) -> tuple[np.ndarray, np.ndarray,
     return np.where(unit, _UNIT_SLOT, np.where(capital & ~begins, _NAME_SLOT, first)), first, values, capital
 
 
+def stands_alone(text: bytes, width: int, words: _Words) -> np.ndarray:
+    """Whether each window of ``width`` words begins where a line or sentence does, and ends where one ends."""
+    codes = np.fromiter(map(words.__getitem__, text.split()), np.uint64)
+    counts = [len(line.split()) for line in text.splitlines()]
+    line = np.repeat(np.arange(len(counts)), counts)[codes > 0]
+    # One place before each word and one after the last.
+    edge = np.r_[True, line[1:] != line[:-1], True]
+    if width >= SENTENCE_WORDS:
+        edge[1:] |= codes[codes > 0] & _END > 0
+    return edge[:-width] & edge[width:]
+
+
 def template_hashes(plain: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
     """A hash of each window's template, which depends on nothing before the window."""
     rest = window_hashes(plain[1:], width - 1)
@@ -98,8 +114,9 @@ def _windows(widths: list[int] | None, cells=None):
     """Windows by their words, and by their templates with the values of their slots.
 
     ``words`` has the places of a template's words that are no placeholders, and ``needed`` how
-    many of them a copy must share; it is 0 for windows by their words. Without ``widths`` the
-    texts are benchmark items: short ones are one window as a whole.
+    many of them a copy must share; it is 0 for windows by their words. Windows too short to
+    hold so many are only taken by their words. Without ``widths`` the texts are benchmark
+    items: short ones are one window as a whole.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +127,20 @@ def _windows(widths: list[int] | None, cells=None):
                 if doc is None or not text:
                     continue
                 plain, first, values, capital = template(text, known_words)
+                if not len(plain):
+                    continue
                 # Capitalised words that begin a sentence may be names too, so no copy needs them.
                 needed = min(ENOUGH_WORDS, max(LEAST_WORDS, int(((plain > _NAME_SLOT) & ~capital).sum())))
-                for width in widths if widths is not None else [min(WINDOW, max(len(plain), MIN_WORDS))]:
-                    for by_template, found in ((False, ~window_hashes(values, width)), (True, template_hashes(plain, first, width))):
+                for width in widths if widths is not None else [min(WINDOW, len(plain))]:
+                    if width > len(plain):
+                        continue
+                    lookups = [(False, ~window_hashes(values, width))]
+                    if width > LEAST_WORDS:
+                        lookups.append((True, template_hashes(plain, first, width)))
+                    for by_template, found in lookups:
                         known = np.arange(len(found)) if cells is None else np.flatnonzero(cells.value[found >> np.uint64(64 - _CELL_BITS)])
+                        if width < ANYWHERE_WORDS and len(known):
+                            known = known[stands_alone(text, width, known_words)[known]]
                         for at in known:
                             window = np.r_[first[at], plain[at + 1 : at + width]]
                             is_slot = window <= _NAME_SLOT
@@ -139,14 +165,14 @@ def _widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words = _Words()
     for batch in batches:
         lengths = {min(WINDOW, len(template(text, words)[0])) for text in texts(batch.column(0))}
-        yield pa.RecordBatch.from_arrays([pa.array(sorted(n for n in lengths if n >= MIN_WORDS), pa.int32())], ["width"])
+        yield pa.RecordBatch.from_arrays([pa.array(sorted(lengths - {0}), pa.int32())], ["width"])
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per contaminated document: ``doc_id``, ``items`` (ids in order) and ``n_windows`` matched at most by one of them.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
-    Null ids, null texts, texts without words and items of fewer than 6 words match nothing.
+    Null ids, null texts and texts without words match nothing.
     """
     spark = documents.sparkSession
     widths = sorted(r[0] for r in benchmark.select("text").mapInArrow(_widths, "width INT").distinct().collect())

@@ -60,6 +60,16 @@ def test_finds_lists_of_quantities_with_other_values(spark):
     assert found_in(spark, short, [short.replace("3", "4").replace("Peter", "Otto"), "Anna 3 Äpfel 5 Birnen Peter 7 Pflaumen"]) == [0]
 
 
+def test_finds_short_items_where_they_stand_alone(spark):
+    found = lambda item, *texts: found_in(spark, item, texts)
+    assert found("Who won the war?", "A heading\nWho won the war\nand more", "It ended. WHO won the war? Nobody.", "Tell me who won the war.",
+                 "Who won the war of words?", "Who won\nthe war?", "They ask: «Who won the war?»") == [0, 1, 4, 5]
+    assert found("Why?", "He left. Why? Nobody knows.", "One\n  Why? \r\nTwo", "why", "Why not?") == [1, 2]
+    assert found("Who? Me.", "Who? Me.", "So. Who? Me. Yes.", "who me") == [0, 2]
+    assert found("7 + 5 = ?", "7 + 5 = ?", "8 + 5 = ?", "it says 7 + 5 = 12") == [0]
+    assert found("How old is Anna now?", "How old is Otto now?", "I know how old is Otto now.", "How old was Anna now?") == [0]
+
+
 def test_finds_every_whole_passage(spark, tables):
     documents = spark.read.parquet(f"{tables}/documents.parquet").collect()
     items = [" ".join(r.text.split()) for r in spark.read.parquet(f"{tables}/benchmark.parquet").collect() if r.text]
