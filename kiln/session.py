@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# The folders made by ``stored`` since the innermost open ``scratch`` began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,5 +57,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     split a busy key when it joins them, which it can't do right after an aggregate.
     """
     path = new_output_path(df.sparkSession, label)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that ``stored`` writes inside this block when the block ends, also by an error.
+
+    Gives the list of their folders, the latest last. Those taken off the list stay.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
