@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm import decontamination, language, mixing, near_duplicates, passages
-from kiln.session import stored
+from kiln.session import scratch, stored
 from kiln.sources.tables import read_table
 
 
@@ -72,8 +72,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table."""
+    """All stages over the ``documents`` table. Of the tables written on the way only the result stays."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    with scratch(spark) as made:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        made.pop()
     return docs
