@@ -58,17 +58,19 @@ class _Words(dict):
 
     def __missing__(self, word: bytes) -> int:
         text = word.decode()
-        core = text.strip(_EDGES)
+        letters = text.isalpha()  # most words, which need no search for numbers and punctuation
+        core = text if letters else text.strip(_EDGES)
         code = 0
         if core:
-            code = (xxhash.xxh3_64_intdigest(core.lower().encode()) | 15) ^ 15 or 16
-            if _NUMBER.fullmatch(core):
+            lower = core.lower()
+            code = (xxhash.xxh3_64_intdigest(lower.encode()) | 15) ^ 15 or 16
+            if not letters and _NUMBER.fullmatch(core):
                 code |= 2
-            elif core.lower() in UNITS:
+            elif lower in UNITS:
                 code |= 4
             elif core[0].isupper() and not core[1:2].isupper():
                 code |= 1
-            if text.rstrip("\"')]”’»*#&").endswith(_ENDS):
+            if not letters and text.rstrip("\"')]”’»*#&").endswith(_ENDS):
                 code |= 8
         if len(self) > 500_000:
             self.clear()
