@@ -147,13 +147,16 @@ def _collapsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), text, batch.column(3)], ["doc_id", "n_words", "text", "runs"])
 
 
-def _stitched(pieces: DataFrame) -> DataFrame:
-    """``content`` and its ``runs`` by start, from the pieces (``content``, ``period``, ``start``, ``end``)."""
+def _stitched(found: DataFrame) -> DataFrame:
+    """``content`` and its ``runs`` by start, from the texts' ``content`` and ``pieces``.
+
+    The pieces of one copy of a text tell all of its runs. They are shuffled once, still together.
+    """
+    pieces = found.groupBy("content").agg(F.first("pieces").alias("pieces")).select("content", F.inline("pieces"))
     ordered = Window.partitionBy("content", "period").orderBy("start", "end")
     reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     whole = (
-        pieces.distinct()
-        .withColumn("first", F.when(F.col("start") <= reached, 0).otherwise(1))
+        pieces.withColumn("first", F.when(F.col("start") <= reached, 0).otherwise(1))
         .withColumn("run", F.sum("first").over(ordered))
         .groupBy("content", "period", "run")
         .agg(F.min("start").alias("start"), (F.max("end") - F.min("start") + F.col("period")).alias("length"))
@@ -178,7 +181,7 @@ def without_periodic_runs(documents: DataFrame) -> DataFrame:
     found = F.size("pieces") > 0
     # Written first: Spark can split a text with very many copies only in a join of plain tables.
     path = new_output_path(spark, "periodic-runs")
-    _stitched(tiled.where(found).select("content", F.inline("pieces"))).write.parquet(path)
+    _stitched(tiled.where(found).select("content", "pieces")).write.parquet(path)
     runs = spark.read.schema(f"content BINARY, runs {_RUNS}").parquet(path)
     repeated = (
         tiled.where(found).join(runs, "content", "left")

@@ -72,3 +72,12 @@ def test_repeated_rows_null_ids_other_columns_and_empty_tables(spark):
     got = sorted(((r.doc_id, r.text, r.n_words, [tuple(x) for x in r.runs]) for r in periodic_runs.without_periodic_runs(documents).collect()), key=str)
     assert got == [(1, "x y", 10, [(0, 2, 10)])] * 2 + [(1, "x y", 2, []), (None, "x y", 10, [(0, 2, 10)])]
     assert periodic_runs.without_periodic_runs(documents.limit(0)).count() == 0
+
+
+def test_pieces_are_shuffled_once_and_one_copy_tells_all_runs(spark):
+    piece = "ARRAY<STRUCT<period: BIGINT, start: BIGINT, end: BIGINT>>"
+    whole, short = [(2, 0, 5), (2, 3, 8), (1, 20, 26)], [(3, 0, 2)]
+    found = spark.createDataFrame([("a", whole)] * 3 + [("b", short)], f"content STRING, pieces {piece}")
+    stitched = periodic_runs._stitched(found)
+    assert [(r.content, [tuple(x) for x in r.runs]) for r in stitched.collect()] == [("a", [(0, 2, 10), (20, 1, 7)])]
+    assert stitched._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
