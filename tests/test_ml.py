@@ -121,6 +121,23 @@ def test_forest_and_network_beat_the_majority_class(spark, tables):
     assert first == sorted(modeling.fit_random_forest(spark, tables).collect())  # same seed, same predictions
 
 
+def test_forest_learns_from_groups_of_equal_rows(spark):
+    """However often rows come again, the forest reads a bounded number of them, and their weights count all."""
+    rows = spark.range(60_000).select((F.col("id") % 3).cast("double").alias("x"), (F.col("id") % 2).cast("double").alias("label"))
+    rows = rows.union(spark.createDataFrame([(math.nan, 1.0), (7.0, 0.0)], "x double, label double"))
+    bins, assembler, forest = models.random_forest(["x"], "label", trees=5).getStages()
+    ready = assembler.transform(bins.fit(rows).transform(rows))
+    grouped = forest.grouped(ready).groupBy("forest_features", "label").agg(F.count("*").alias("n"), F.sum("weight").alias("w")).collect()
+    assert sorted((r.n, round(r.w, 6)) for r in grouped) == [(1, 1.0), (1, 1.0), *[(16, 10000.0)] * 6]
+
+
+def test_quantile_bins_are_even_and_allow_columns_without_values(spark):
+    rows = spark.range(32_000).select((F.col("id") / 1000 - 7).alias("x"), F.lit(None).cast("double").alias("empty"))
+    bins = models.QuantileBins(["x", "empty"], ["a", "b"]).fit(rows)
+    counts = [r["count"] for r in bins.transform(rows).groupBy("a").count().collect()]
+    assert len(counts) == 32 and max(counts) < 1100 and min(counts) > 900
+
+
 def test_binary_metrics_definitions(spark):
     rows = [(1, 1)] * 3 + [(0, 1)] * 1 + [(0, 0)] * 4 + [(1, 0)] * 2
     df = spark.createDataFrame(rows, "label int, prediction int")
