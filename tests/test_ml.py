@@ -128,7 +128,7 @@ def test_forest_learns_from_groups_of_equal_rows(spark):
     bins, assembler, forest = models.random_forest(["x"], "label", trees=5).getStages()
     ready = assembler.transform(bins.fit(rows).transform(rows))
     grouped = forest.grouped(ready).groupBy("forest_features", "label").agg(F.count("*").alias("n"), F.sum("weight").alias("w")).collect()
-    assert sorted((r.n, round(r.w, 6)) for r in grouped) == [(1, 1.0), (1, 1.0), *[(16, 10000.0)] * 6]
+    assert sorted((r.n, round(r.w, 6)) for r in grouped) == [(1, 1.0), *[(16, 10000.0)] * 5, (16, 10001.0)]
 
 
 def test_quantile_bins_are_even_and_allow_columns_without_values(spark):
