@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.ml import evaluation, models, splits, stages, tracking
+from kiln.ml import evaluation, forest, models, splits, stages, tracking
 from kiln.plans import jobs, modeling
 
 
@@ -131,6 +131,40 @@ def test_forest_learns_from_groups_of_equal_rows(spark):
     assert sorted((r.n, round(r.w, 6)) for r in grouped) == [(1, 1.0), *[(16, 10000.0)] * 5, (16, 10001.0)]
 
 
+def _noisy_rows(spark):
+    """Rows whose label is whether x is above y, but for every tenth, which makes trees deep."""
+    noise = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
+    return spark.range(6000).select(
+        "id", (F.col("id") % 61).cast("double").alias("x"), (F.col("id") * 7 % 59).cast("double").alias("y")
+    ).withColumn("label", ((F.col("x") > F.col("y")) != noise).cast("double"))
+
+
+def test_forest_needs_few_passes_however_deep_its_trees_are(spark):
+    sc = spark.sparkContext
+    rows = _noisy_rows(spark)
+    bins, assembler, grouped = models.random_forest(["x", "y"], "label", trees=20).getStages()
+    ready = assembler.transform(bins.fit(rows).transform(rows))
+    sc.setJobGroup("deep forest", "training")
+    try:
+        grouped.fit(ready)
+        assert len(sc.statusTracker().getJobIdsForGroup("deep forest")) <= 12
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_forest_is_good_when_tasks_share_the_upper_levels_and_can_be_saved(spark, monkeypatch, tmp_path):
+    rows = _noisy_rows(spark)
+    truth = (F.col("x") > F.col("y")).cast("double")
+    monkeypatch.setattr(forest, "_GROUPS_IN_TASK", 600)
+    model = models.random_forest(["x", "y"], "label", trees=8).fit(rows)
+    scored = model.transform(rows)
+    assert scored.agg(F.avg((F.col("prediction") == truth).cast("double"))).first()[0] > 0.95
+    assert min(len(tree.left) for tree in model.stages[-1].trees) > 100
+    tracking.save_model(model, str(tmp_path / "forest"))
+    again = tracking.load_model(str(tmp_path / "forest")).transform(rows)
+    assert sorted(again.select("id", "probability").collect()) == sorted(scored.select("id", "probability").collect())
+
+
 def test_quantile_bins_are_even_and_allow_columns_without_values(spark):
     rows = spark.range(32_000).select((F.col("id") / 1000 - 7).alias("x"), F.lit(None).cast("double").alias("empty"))
     bins = models.QuantileBins(["x", "empty"], ["a", "b"]).fit(rows)
