@@ -321,6 +321,26 @@ def test_neural_network_experiment_scores_and_records_unseen_rows(spark, tables,
     assert runs["accuracy"] > max(share, 1 - share) and "validation_accuracy" in runs and len(runs) == 6
 
 
+def test_experiments_on_a_table_of_one_row_group_use_all_cores(spark, tmp_path, monkeypatch):
+    # Made-up observations.
+    obs = spark.range(0, 200_000, 1, 1).selectExpr(
+        "id AS obs_id", "CAST(id * 7919 % 1009 AS DOUBLE) AS col1", "substr('abc', CAST(id % 3 AS INT) + 1, 1) AS col2",
+        "if(id % 2 = 0, 'red', 'blue') AS data_col", "concat('2024-05-', 10 + id % 20) AS order_date",
+        "if(id * 7919 % 1009 > 500, 'positive', 'negative') AS target",
+    )
+    obs.write.parquet(str(tmp_path / "observations.parquet"))
+    tasks, classifier = {}, jobs._classifier
+
+    def counted(algorithm, ready):
+        tasks[algorithm] = ready.select(F.spark_partition_id()).distinct().count()
+        return classifier(algorithm, ready)
+
+    monkeypatch.setattr(jobs, "_classifier", counted)
+    jobs.tracked_experiment_job(spark, str(tmp_path), "LogisticRegression", run_root=str(tmp_path / "regression"))
+    jobs.neural_network_experiment_job(spark, str(tmp_path), run_root=str(tmp_path / "network"))
+    assert len(tasks) == 2 and min(tasks.values()) >= spark.sparkContext.defaultParallelism
+
+
 def test_preprocessed_features_are_scaled_numbers_then_indicators(spark, tables):
     rows = modeling.preprocess_by_type(spark, tables).toPandas()
     features = np.array(rows["features"].tolist())
